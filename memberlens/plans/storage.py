@@ -70,13 +70,22 @@ class VersionedTable:
     def commit(self, df: DataFrame, partition_by: list[str] | None = None,
                meta: dict | None = None) -> dict:
         """Write ``df`` as the new version and make it current; returns the commit record."""
+        def write(path: str) -> None:
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+        return self._commit(write, meta)
+
+    def commit_text(self, lines: DataFrame, meta: dict | None = None) -> dict:
+        """Like ``commit`` for a one-column DataFrame written as UTF-8 text lines."""
+        return self._commit(lambda path: lines.write.mode("errorifexists").text(path), meta)
+
+    def _commit(self, write, meta: dict | None) -> dict:
         markers = self._markers()
         number = markers[-1][0] + 1 if markers else 1
         version_dir = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{version_dir}")
+        write(f"{self.path}/{version_dir}")
         record = {"version": number, "version_dir": version_dir, **(meta or {})}
         fs, jvm = self._fs()
         out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_MARKER}{number:08d}"), False)
