@@ -142,3 +142,71 @@ def tag_changes(tags_before: DataFrame, tags_after: DataFrame) -> DataFrame:
         .where(F.col("d") != 0)
         .select(*keys, F.when(F.col("d") > 0, "added").otherwise("removed").alias("change"))
     )
+
+
+def _over_profile(body: str) -> str:
+    from memberlens.operators.profile import MEMBER_PROFILE_SQL
+    return f"WITH p AS ({MEMBER_PROFILE_SQL}), {body}"
+
+
+# The catalogue stated in SQL over the profile as of 2026-11-30 (used to test the jobs).
+_MEMBER_TAGS_CTE = """
+n7 AS (SELECT CAST(range AS INTEGER) AS n FROM range(1, 8)),
+bands AS (SELECT * FROM (VALUES (10, 50), (50, 100), (100, 200), (200, 500), (500, 1000)) v(lo, hi)),
+goods AS (SELECT CAST(range AS BIGINT) AS g,
+                 CASE WHEN range <= 4 THEN 'coffee' WHEN range <= 9 THEN 'juice'
+                      WHEN range <= 14 THEN 'snacks' ELSE 'merchandise' END AS grp FROM range(1, 20)),
+t AS (
+  SELECT member_id, 'sex' AS tag_group, sex AS tag FROM p WHERE sex IN ('1', '2', '-1')
+  UNION ALL SELECT member_id, 'channel', CAST(channel AS VARCHAR) FROM p WHERE channel BETWEEN 1 AND 5
+  UNION ALL SELECT member_id, 'engagement', 'registered' FROM p WHERE reg_time IS NOT NULL
+  UNION ALL SELECT member_id, 'engagement', 'incomplete' FROM p WHERE address = -1
+  UNION ALL SELECT member_id, 'engagement', 'claimed' FROM p WHERE free_coupon_time IS NOT NULL
+  UNION ALL SELECT member_id, 'engagement', 'ordered' FROM p WHERE order_count = 1
+  UNION ALL SELECT member_id, 'engagement', 'repeat' FROM p WHERE order_count >= 2
+  UNION ALL SELECT member_id, 'following', 'follows' FROM p WHERE sub_open_id IS NOT NULL
+  UNION ALL SELECT member_id, 'following', 'not_following' FROM p WHERE sub_open_id IS NULL
+  UNION ALL SELECT member_id, 'reg_recent', CAST(n AS VARCHAR) FROM p, n7 WHERE reg_time >= DATE '2026-11-30' - n
+  UNION ALL SELECT member_id, 'order_recent', CAST(n AS VARCHAR) FROM p, n7 WHERE order_time >= DATE '2026-11-30' - n
+  UNION ALL SELECT member_id, 'free_expiry', CAST(n AS VARCHAR) FROM p, n7
+            WHERE free_coupon_time = DATE '2026-11-30' - (8 + n)
+  UNION ALL SELECT member_id, 'coupon_expiry', CAST(n AS VARCHAR) FROM p, n7
+            WHERE n IN (1, 3, 5, 7) AND list_contains(coupon_times, DATE '2026-11-30' - (8 + n))
+  UNION ALL SELECT member_id, 'topup', lo || '-' || hi FROM p, bands WHERE charge_money BETWEEN lo AND hi
+  UNION ALL SELECT member_id, 'spend', lo || '-' || hi FROM p, bands WHERE order_money BETWEEN lo AND hi
+  UNION ALL SELECT member_id, grp, CAST(g AS VARCHAR) FROM p, goods WHERE list_contains(fav_goods, g)
+  UNION ALL SELECT member_id, 'slow_delivery', CAST(s AS VARCHAR) FROM p,
+            (VALUES (900), (1800), (2700), (3600)) v(s) WHERE over_time >= s
+  UNION ALL SELECT member_id, 'feedback', CAST(feedback AS VARCHAR) FROM p WHERE feedback BETWEEN 1 AND 4)
+"""
+
+MEMBER_TAGS_SQL = _over_profile(_MEMBER_TAGS_CTE + "SELECT member_id, tag_group, tag FROM t")
+
+TAG_AUDIENCE_SIZES_SQL = _over_profile(_MEMBER_TAGS_CTE + """,
+cat AS (
+  SELECT 'sex' AS tag_group, unnest(['1', '2', '-1']) AS tag
+  UNION ALL SELECT 'channel', unnest(['1', '2', '3', '4', '5'])
+  UNION ALL SELECT 'engagement', unnest(['registered', 'incomplete', 'claimed', 'ordered', 'repeat'])
+  UNION ALL SELECT 'following', unnest(['follows', 'not_following'])
+  UNION ALL SELECT 'reg_recent', CAST(n AS VARCHAR) FROM n7
+  UNION ALL SELECT 'order_recent', CAST(n AS VARCHAR) FROM n7
+  UNION ALL SELECT 'free_expiry', CAST(n AS VARCHAR) FROM n7
+  UNION ALL SELECT 'coupon_expiry', unnest(['1', '3', '5', '7'])
+  UNION ALL SELECT 'topup', lo || '-' || hi FROM bands
+  UNION ALL SELECT 'spend', lo || '-' || hi FROM bands
+  UNION ALL SELECT grp, CAST(g AS VARCHAR) FROM goods
+  UNION ALL SELECT 'slow_delivery', unnest(['900', '1800', '2700', '3600'])
+  UNION ALL SELECT 'feedback', unnest(['1', '2', '3', '4']))
+SELECT c.tag_group, c.tag, count(DISTINCT t.member_id) AS members,
+       100.0 * count(DISTINCT t.member_id) / (SELECT count(*) FROM p) AS share_pct
+FROM cat c LEFT JOIN t ON t.tag_group = c.tag_group AND t.tag = c.tag
+GROUP BY 1, 2
+""")
+
+TAG_OVERLAP_SQL = _over_profile(_MEMBER_TAGS_CTE + """
+SELECT x.tag_group AS tag_group_a, x.tag AS tag_a, y.tag_group AS tag_group_b, y.tag AS tag_b,
+       count(*) AS members
+FROM t x JOIN t y ON x.member_id = y.member_id
+  AND (x.tag_group < y.tag_group OR (x.tag_group = y.tag_group AND x.tag < y.tag))
+GROUP BY 1, 2, 3, 4
+""")

@@ -10,7 +10,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.operators import audience, tagging
+from memberlens.operators import audience, quality, tagging
 from memberlens.operators.profile import build_member_profile
 from memberlens.plans.storage import VersionedTable
 from memberlens.schemas import PROFILE
@@ -78,6 +78,21 @@ def member_tags(spark: SparkSession, source_dir: str, as_of: dt.date = tagging.D
     return table.read()
 
 
+def tag_audience_sizes(spark: SparkSession, source_dir: str, as_of: dt.date = tagging.DEFAULT_AS_OF) -> DataFrame:
+    """Members holding each catalogue tag, for the tag picker."""
+    return tagging.tag_audience_sizes(stored_profile(spark, source_dir), as_of)
+
+
+def tag_overlap(spark: SparkSession, source_dir: str, as_of: dt.date = tagging.DEFAULT_AS_OF) -> DataFrame:
+    """Members holding both tags of each pair of catalogue tags."""
+    return tagging.tag_overlap(stored_profile(spark, source_dir), as_of)
+
+
+def profile_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill and variety of each column of the stored profile."""
+    return quality.profile_quality_report(stored_profile(spark, source_dir))
+
+
 def daily_tag_changes(spark: SparkSession, source_dir: str, day: dt.date = tagging.DEFAULT_AS_OF) -> DataFrame:
     """Tags gained or lost on ``day``: tags as of day d come from rows known before d."""
     src = Sources(spark, source_dir)
