@@ -85,7 +85,7 @@ def add_calendar_columns(df: DataFrame, column: str) -> DataFrame:
     wd = (F.weekday(c) + 1).cast("int")
 
     def names(values):
-        return F.element_at(F.array(*[F.lit(v) for v in values]), wd)
+        return F.when(wd.isNotNull(), F.element_at(F.array(*[F.lit(v) for v in values]), wd))
 
     return df.withColumns({
         "year": F.year(c), "month": F.month(c), "day": F.dayofmonth(c),
