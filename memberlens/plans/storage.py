@@ -81,6 +81,16 @@ class VersionedTable:
         """Like ``commit`` for a one-column DataFrame written as UTF-8 text lines."""
         return self._commit(lambda path: lines.write.mode("errorifexists").text(path), meta)
 
+    def commit_with(self, write, meta: dict | None = None) -> dict:
+        """Like ``commit`` with a caller's writer: ``write(path)`` writes the new version there."""
+        return self._commit(write, meta)
+
+    def current_path(self) -> str:
+        record = self.current()
+        if record is None:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return f"{self.path}/{record['version_dir']}"
+
     def _commit(self, write, meta: dict | None) -> dict:
         markers = self._markers()
         number = markers[-1][0] + 1 if markers else 1
