@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.functions import dates
-from memberlens.operators import events, marketing, members, sales, search, trends
+from memberlens.operators import events, identity, marketing, members, sales, search, trends
 from memberlens.plans.storage import VersionedTable
 from memberlens.session import table_path
 from memberlens.sources.search_log import parse_lines
@@ -172,9 +172,17 @@ def search_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return search.search_sessions(parsed_search_log(spark, source_dir))
 
 
+def approx_top_queries(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return search.approx_top_queries(parsed_search_log(spark, source_dir), k)
+
+
 def approx_distinct_searchers(spark: SparkSession, source_dir: str) -> DataFrame:
     return search.approx_distinct_searchers(parsed_search_log(spark, source_dir))
 
 
 def trending_queries(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
     return search.trending_queries(parsed_search_log(spark, source_dir), as_of, k)
+
+
+def member_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.identity_groups(Sources(spark, source_dir).member)
