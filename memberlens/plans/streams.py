@@ -1,0 +1,8 @@
+"""Streaming jobs over a source folder, run over everything available now."""
+
+from memberlens.streaming.behavior import stream_behavior_dedupe, stream_funnel_stage_counts
+from memberlens.streaming.orders import stream_daily_orders
+from memberlens.streaming.search import stream_hit_rate, stream_query_counts
+
+__all__ = ["stream_behavior_dedupe", "stream_funnel_stage_counts", "stream_daily_orders", "stream_hit_rate",
+           "stream_query_counts"]
