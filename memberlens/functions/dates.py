@@ -28,55 +28,64 @@ WEEKDAY_EN = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"
 WEEKDAY_SHORT = ["Mon.", "Tues.", "Wed.", "Thur.", "Fri.", "Sat.", "Sun."]
 WEEKDAY_CN = ["星期一", "星期二", "星期三", "星期四", "星期五", "星期六", "星期日"]
 
-_FIELDS = {"yyyy": "y", "MM": "M", "dd": "d", "HH": "h", "mm": "m", "ss": "s"}
+# Date-time fields in the order every style writes them, with their digit widths.
+_FIELDS = [("yyyy", 4), ("MM", 2), ("dd", 2), ("HH", 2), ("mm", 2), ("ss", 2)]
+_DEFAULTS = [1970, 1, 1, 0, 0, 0]
 
 
-def _style_regex(style: str) -> tuple[str, list[str]]:
-    """A whole-string regex for ``style`` and the order of its captured fields."""
-    out, order, i = "^", [], 0
-    while i < len(style):
-        for token, field in _FIELDS.items():
-            if style.startswith(token, i):
-                out += rf"(\d{{{len(token)}}})"
-                order.append(field)
-                i += len(token)
-                break
-        else:
-            out += "\\" + style[i] if style[i] in "/-:. " else style[i]
-            i += 1
-    return out + "$", order
-
-
-def parse_style(text: Column, style: str) -> Column:
-    """The moment ``text`` denotes in ``style``, or NULL if it isn't a valid value of it.
-
-    Missing year is 1970, missing day 1, missing date 1970-01-01, missing time midnight.
-    """
-    regex, order = _style_regex(style)
-    parts = {f: F.regexp_extract(text, regex, i + 1).cast("int") for i, f in enumerate(order)}
-    defaults = {"y": 1970, "M": 1, "d": 1, "h": 0, "m": 0, "s": 0}
-    args = [parts.get(f, F.lit(defaults[f])) for f in ("y", "M", "d", "h", "m", "s")]
-    return F.when(text.rlike(regex), F.try_make_timestamp_ntz(*args))
+def _shape(style: str) -> tuple[str, int, int]:
+    """The style's shape (each digit as '#'), and the first and last field it writes."""
+    shape, present = style, []
+    for i, (token, width) in enumerate(_FIELDS):
+        if token in shape:
+            shape = shape.replace(token, "#" * width)
+            present.append(i)
+    return shape, present[0], present[-1]
 
 
 def normalize_dates(df: DataFrame, column: str, styles=tuple(DATE_STYLES),
                     output_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Adds style, ts, is_date and formatted for the date strings in ``column``.
 
-    ``style`` is the first of ``styles`` under which the whole string is a
-    valid date-time; values in no style (NULL, junk, impossible dates) get NULLs.
+    Every style writes a contiguous run of the fields year..second in that
+    order, so one pass finds the style: the value's shape (digits replaced by
+    '#') is looked up among the styles' shapes, and the value's digits, read
+    left to right, are the fields of that run. Year, day and time default to
+    1970, 1 and midnight. A value whose shape is no style's, whose digits don't
+    fill the fields, or that is no real date-time (02-29 without a year, 25:00)
+    gets NULLs.
     """
     text = F.col(column)
-    hit = F.coalesce(*[
-        F.when(parsed.isNotNull(), F.struct(F.lit(style).alias("style"), parsed.alias("ts")))
-        for style, parsed in ((s, parse_style(text, s)) for s in styles)
-    ])
-    return df.withColumn("_hit", hit).withColumns({
-        "style": F.col("_hit.style"),
-        "ts": F.col("_hit.ts"),
-        "is_date": F.col("_hit").isNotNull(),
-        "formatted": F.date_format(F.col("_hit.ts"), output_format),
-    }).drop("_hit")
+    entries = []
+    for style in styles:
+        shape, first, last = _shape(style)
+        entries += [F.lit(shape), F.struct(F.lit(style).alias("style"), F.lit(first).alias("first"),
+                                           F.lit(last).alias("last"))]
+    lookup = F.create_map(*entries)
+    # Shape and digits are computed once per row, in their own projection, and
+    # every field below reads those columns.
+    staged = df.withColumns({
+        "_found": lookup[F.regexp_replace(F.regexp_replace(text, "#", "x"), "[0-9]", "#")],
+        "_digits": F.regexp_replace(text, "[^0-9]", ""),
+    })
+    first, last, digits = F.col("_found.first"), F.col("_found.last"), F.col("_digits")
+    parts = []
+    for i, (token, width) in enumerate(_FIELDS):
+        # Digits before field i: the widths of the written fields from `first` up to i.
+        before = F.lit(0)
+        for j in range(i):
+            before = before + F.when((F.lit(j) >= first) & (F.lit(j) <= last), F.lit(_FIELDS[j][1])).otherwise(0)
+        inside = (F.lit(i) >= first) & (F.lit(i) <= last)
+        parts.append(F.when(inside, digits.substr(before + 1, F.lit(width)).cast("int"))
+                     .otherwise(F.lit(_DEFAULTS[i])))
+    staged = staged.withColumn("_ts", F.when(F.col("_found").isNotNull(), F.try_make_timestamp_ntz(*parts)))
+    ok = F.col("_ts").isNotNull()
+    return staged.withColumns({
+        "style": F.when(ok, F.col("_found.style")),
+        "ts": F.col("_ts"),
+        "is_date": ok,
+        "formatted": F.date_format(F.col("_ts"), output_format),
+    }).drop("_found", "_digits", "_ts")
 
 
 def add_calendar_columns(df: DataFrame, column: str) -> DataFrame:

@@ -101,3 +101,44 @@ def test_malformed_log_lines_keep_null_fields(spark):
         ("t", "c", "[q]", 1, None, "u"),
         ("", None, None, None, None, None),
     ]
+
+
+def regex_style_parse(text, style):
+    """Reference parse of one style: a whole-string regex per style, fields by capture group."""
+    import re as _re
+    fields = {"yyyy": "y", "MM": "M", "dd": "d", "HH": "h", "mm": "m", "ss": "s"}
+    pattern, order, i = "^", [], 0
+    while i < len(style):
+        for token, f in fields.items():
+            if style.startswith(token, i):
+                pattern += rf"(\d{{{len(token)}}})"
+                order.append(f)
+                i += len(token)
+                break
+        else:
+            pattern += _re.escape(style[i])
+            i += 1
+    m = _re.fullmatch(pattern[1:], text or "", flags=_re.ASCII)
+    if not m:
+        return None
+    v = {"y": 1970, "M": 1, "d": 1, "h": 0, "m": 0, "s": 0}
+    v.update({f: int(g) for f, g in zip(order, m.groups())})
+    try:
+        return dt.datetime(v["y"], v["M"], v["d"], v["h"], v["m"], v["s"])
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_styles_match_a_regex_per_style(spark, folder):
+    import os
+    from memberlens.sources.tables import read_source
+    b = read_source(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "behavior").select("client_time")
+    for r in normalize_dates(b, "client_time").collect():
+        want_style, want_ts = None, None
+        for style in DATE_STYLES:
+            ts = regex_style_parse(r.client_time, style)
+            if ts is not None:
+                want_style, want_ts = style, ts
+                break
+        assert (r.style, r.ts) == (want_style, want_ts), r
