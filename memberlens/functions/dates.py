@@ -141,3 +141,22 @@ SELECT id, create_time, create_time + INTERVAL 8 DAY AS deadline,
        CAST(abs(date_diff('day', CAST(create_time AS DATE), DATE '2026-11-30')) AS INTEGER) AS days_apart
 FROM coupon_claim
 """
+
+
+def in_period(column: str, start: dt.datetime | dt.date | None = None,
+              end: dt.datetime | dt.date | None = None) -> Column:
+    """``start <= column < end`` on a TIMESTAMP_NTZ column; either bound may be left open.
+
+    Bounds are typed literals, so the comparison can be pushed to the scan.
+    """
+    def lit(v):
+        if isinstance(v, dt.datetime):
+            return F.lit(v).cast("timestamp_ntz")
+        return F.lit(dt.datetime.combine(v, dt.time())).cast("timestamp_ntz")
+
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(column) >= lit(start))
+    if end is not None:
+        cond = cond & (F.col(column) < lit(end))
+    return cond

@@ -60,6 +60,15 @@ def member_report(member: DataFrame, sales_order: DataFrame, coupon_claim: DataF
     )
 
 
+def with_share(counts: DataFrame, value: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``share_pct``: each row's percentage of ``value`` summed within its ``within`` group.
+
+    Meant for aggregated rows (categories of a chart), where a window per group is cheap.
+    """
+    total = F.sum(value).over(Window.partitionBy(*within))
+    return counts.withColumn("share_pct", F.try_divide(F.col(value) * 100.0, total).cast("double"))
+
+
 def member_mix_share(report: DataFrame) -> DataFrame:
     """Each chart category's member count and its percentage of the chart's total."""
     sex = report.select(F.explode("sex").alias("e")).select(
@@ -77,14 +86,17 @@ def member_mix_share(report: DataFrame) -> DataFrame:
         " 'heat', 'order_again', heat.order_again, 'heat', 'coupon', heat.coupon) AS (chart, category, members)"))
     rows = sex.unionByName(channel).unionByName(sub).unionByName(heat)
     rows = rows.groupBy("chart", "category").agg(F.sum("members").cast("bigint").alias("members"))
-    total = F.sum("members").over(Window.partitionBy("chart"))
-    return rows.select("chart", "category", "members",
-                       F.try_divide(F.col("members") * 100.0, total).cast("double").alias("share_pct"))
+    return with_share(rows, "members", ("chart",))
+
+
+def to_json_rows(df: DataFrame) -> DataFrame:
+    """Each row as one JSON object under ``json``; NULL fields are left out at any depth."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "true"}).alias("json"))
 
 
 def report_as_json(report: DataFrame) -> DataFrame:
-    """The report row as one JSON object; NULL fields are left out at any depth."""
-    return report.select(F.to_json(F.struct(*report.columns), {"ignoreNullFields": "true"}).alias("json"))
+    """The report row as one JSON object."""
+    return to_json_rows(report)
 
 
 MEMBER_MIX_SHARE_SQL = """

@@ -60,15 +60,6 @@ def order_facts(sales_order: DataFrame, order_item: DataFrame) -> DataFrame:
     )
 
 
-def free_coupon_facts(coupon_claim: DataFrame, free_coupon_id: int = FREE_COUPON_ID) -> DataFrame:
-    """Day of each member's earliest claim of the free-first-order coupon, any channel."""
-    return (
-        coupon_claim.where((F.col("coupon_id") == free_coupon_id) & F.col("member_id").isNotNull())
-        .groupBy("member_id")
-        .agg(F.to_date(F.min("create_time")).alias("free_coupon_time"))
-    )
-
-
 def coupon_time_facts(coupon_claim: DataFrame, free_coupon_id: int = FREE_COUPON_ID) -> DataFrame:
     """Claim days of every other coupon, ascending, repeats kept.
 
@@ -91,21 +82,27 @@ def coupon_time_facts(coupon_claim: DataFrame, free_coupon_id: int = FREE_COUPON
         )).alias("coupon_times"))
 
 
-def charge_money_facts(coupon_claim: DataFrame, coupon: DataFrame,
-                       bought_channel: int = CHANNEL_BOUGHT) -> DataFrame:
-    """Half the face value of the coupons each member bought (top-ups), summed.
+def claim_facts(coupon_claim: DataFrame, coupon: DataFrame, free_coupon_id: int = FREE_COUPON_ID,
+                bought_channel: int = CHANNEL_BOUGHT) -> DataFrame:
+    """Per member: day of the earliest free-first-order claim (any channel), and half the face
+    value of the coupons bought (top-ups), summed. One aggregation over the claims.
 
     ``coupon`` is the small coupon catalogue; the join is left to the planner,
     which broadcasts it when its measured size is under the broadcast threshold.
     """
-    claims = coupon_claim.where(
-        (F.col("coupon_channel") == bought_channel) & F.col("member_id").isNotNull()
-    ).select("member_id", "coupon_id")
     prices = coupon.select(F.col("id").alias("coupon_id"), "coupon_price")
+    claims = coupon_claim.where(
+        F.col("member_id").isNotNull()
+        & ((F.col("coupon_id") == free_coupon_id) | (F.col("coupon_channel") == bought_channel))
+    ).select("member_id", "coupon_id", "coupon_channel", "create_time")
     return (
         claims.join(prices, "coupon_id", "left")
         .groupBy("member_id")
-        .agg(F.sum(F.col("coupon_price") / F.lit(2)).cast("decimal(24,6)").alias("charge_money"))
+        .agg(
+            F.to_date(F.min(F.when(F.col("coupon_id") == free_coupon_id, F.col("create_time"))))
+            .alias("free_coupon_time"),
+            F.sum(F.when(F.col("coupon_channel") == bought_channel, F.col("coupon_price") / F.lit(2)))
+            .cast("decimal(24,6)").alias("charge_money"))
     )
 
 
@@ -137,9 +134,8 @@ def build_member_profile(member: DataFrame, sales_order: DataFrame, order_item:
     out = member_base(member)
     for facts in (
         order_facts(sales_order, order_item),
-        free_coupon_facts(coupon_claim),
+        claim_facts(coupon_claim, coupon),
         coupon_time_facts(coupon_claim),
-        charge_money_facts(coupon_claim, coupon),
         delivery_facts(delivery),
         feedback_facts(feedback),
     ):

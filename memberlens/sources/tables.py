@@ -16,6 +16,11 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(table_location(source_dir, name))
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table (``database.table``) or a temporary view, by name."""
+    return spark.table(name)
+
+
 class Sources:
     """Lazy access to the source tables of one folder: ``Sources(spark, d).member``."""
 
