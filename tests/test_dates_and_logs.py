@@ -104,7 +104,7 @@ def test_malformed_log_lines_keep_null_fields(spark):
 
 
 def regex_style_parse(text, style):
-    """Reference parse of one style: a whole-string regex per style, fields by capture group."""
+    """Brute-force parse of one style: a whole-string regex per style, fields by capture group."""
     import re as _re
     fields = {"yyyy": "y", "MM": "M", "dd": "d", "HH": "h", "mm": "m", "ss": "s"}
     pattern, order, i = "^", [], 0

@@ -15,6 +15,7 @@ T0 = dt.datetime(2026, 11, 1, 12, 0, 0)
 
 
 def test_claim_conversion_edges(spark):
+    # Made-up claims and orders around the edges of the validity window.
     claims = spark.createDataFrame([
         (1, 2, 15, 1, T0),                      # order at the same moment: not after
         (2, 2, 10, 1, T0 - dt.timedelta(seconds=1)),  # order one second later: converts
@@ -88,6 +89,7 @@ def quintiles(values, descending):
 
 
 def test_rfm_scores_match_python(spark):
+    # Made-up orders with many ties on every measure.
     rows = []
     oid = 0
     for m in range(1, 23):

@@ -12,6 +12,7 @@ from memberlens.schemas import PROFILE
 
 @pytest.fixture(scope="module")
 def profile(spark):
+    # Made-up profile rows for the test (phones are not real numbers).
     rows = [
         # member_id, phone, sex, channel, sub_open_id, address, reg_time, order_count, order_time,
         # order_money, fav_goods, free_coupon_time, coupon_times, charge_money, over_time, feedback
