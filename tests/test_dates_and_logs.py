@@ -142,3 +142,12 @@ def test_styles_match_a_regex_per_style(spark, folder):
                 want_style, want_ts = style, ts
                 break
         assert (r.style, r.ts) == (want_style, want_ts), r
+
+
+def test_huge_ranks_and_unicode_spaces(spark):
+    from memberlens.operators.search import query_normalized_counts
+    # Made-up lines: an out-of-range rank, and the same query with mixed case and spaces.
+    lines = ["t\tc1\t[  Oat　LATTE ]\t99999999999 1\tu", "t\tc2\t[oat latte]\t1 1\tu", "t\tc2\t[ ]\t1 1\tu"]
+    df = parse_lines(spark.createDataFrame([(dt.date(2026, 8, 3), l) for l in lines], "log_day date, line string"))
+    assert [r.rank for r in df.collect()] == [None, 1, 1]
+    assert [tuple(r) for r in query_normalized_counts(df).collect()] == [("oat latte", 2, 2)]
