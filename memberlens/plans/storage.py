@@ -96,11 +96,22 @@ class VersionedTable:
         number = markers[-1][0] + 1 if markers else 1
         version_dir = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
         write(f"{self.path}/{version_dir}")
-        record = {"version": number, "version_dir": version_dir, **(meta or {})}
         fs, jvm = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_MARKER}{number:08d}"), False)
-        try:
-            out.write(bytearray(json.dumps(record).encode("utf-8")))
-        finally:
-            out.close()
-        return record
+        for _ in range(100):
+            record = {"version": number, "version_dir": version_dir, **(meta or {})}
+            marker = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_MARKER}{number:08d}")
+            try:
+                out = fs.create(marker, False)
+            except Exception as exc:
+                # Another writer committed this number first: take the next one.
+                if "FileAlreadyExists" not in str(exc) and not fs.exists(marker):
+                    raise
+                markers = self._markers()
+                number = max(number, markers[-1][0] if markers else 0) + 1
+                continue
+            try:
+                out.write(bytearray(json.dumps(record).encode("utf-8")))
+            finally:
+                out.close()
+            return record
+        raise RuntimeError(f"could not commit a version under {self.path}")

@@ -94,3 +94,23 @@ def test_warehouse_text_keeps_text_exactly(spark):
     assert back[1].name == "  padded " and back[1].phone == "" and back[1].mp_open_id == "a\tb"
     assert back[1].create_time == dt.datetime(2026, 1, 1, 1, 2, 3, 456789)
     assert back[2].name == 'say "hi"\nnext' and back[2].sex is None and back[2].mp_open_id == "秋云"
+
+
+def test_concurrent_commits_both_land(spark):
+    import threading
+    t = fresh(spark, "race")
+    errors = []
+
+    def commit(n):
+        try:
+            VersionedTable(spark, t.path).commit(spark.range(n))
+        except Exception as exc:
+            errors.append(exc)
+
+    threads = [threading.Thread(target=commit, args=(n,)) for n in (2, 3, 4)]
+    for th in threads:
+        th.start()
+    for th in threads:
+        th.join()
+    assert not errors
+    assert t.current()["version"] == 3 and t.read().count() in (2, 3, 4)
