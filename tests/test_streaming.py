@@ -65,7 +65,7 @@ def test_query_counts_and_hit_rate_survive_restart(spark, sf001, fresh_dir):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_daily_orders_with_repeated_versions(spark, folder, fresh_dir):
     orders = read_source(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "sales_order")
-    older = orders.withColumn("origin_price", (F.col("origin_price") + 1).cast("decimal(10,2)")).withColumn(
+    older = orders.where(F.col("update_time").isNotNull()).withColumn("origin_price", (F.col("origin_price") + 1).cast("decimal(10,2)")).withColumn(
         "create_time", F.col("create_time") - F.expr("INTERVAL 3 DAY")).withColumn(
         "update_time", F.col("update_time") - F.expr("INTERVAL 1 DAY"))
     src = tempfile.mkdtemp(prefix="orders-src-")
