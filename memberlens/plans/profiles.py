@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,7 +138,3 @@ def export_audience(spark: SparkSession, audience_rows: DataFrame, name: str = "
     lines = audience.audience_lines(audience_rows)
     record = table.commit_text(lines)
     return spark.read.text(f"{table.path}/{record['version_dir']}").withColumnRenamed("value", "line")
-
-
-def request_json(tags) -> str:
-    return json.dumps([list(t) for t in tags])

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from memberlens.functions import dates
 from memberlens.operators import events, identity, marketing, members, sales, search, trends

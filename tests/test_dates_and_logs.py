@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from memberlens.functions.dates import DATE_STYLES, add_calendar_columns, add_deadline, normalize_dates
 from memberlens.sources.search_log import parse_lines

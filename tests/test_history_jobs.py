@@ -1,7 +1,6 @@
 """Tag changes and daily snapshots equal the SQL statements run over the rows known by then."""
 
 import datetime as dt
-import os
 
 import duckdb
 

@@ -1,6 +1,5 @@
 """Identity groups equal the components a plain union-find finds."""
 
-import os
 import re
 
 from memberlens.operators.identity import identity_groups
