@@ -5,8 +5,12 @@ account - open id); no account-to-account pairs are ever built, so a number
 shared by a huge number of accounts costs one row per account, not a square.
 Groups are found by minimum-label propagation: each identifier takes the
 smallest label of its accounts, each account the smallest label of its
-identifiers, until no label changes. Both steps are aggregations with map-side
-combining; every round's labels are checkpointed to keep the lineage short.
+identifiers, until no label changes. Labels are account ids of the same group,
+so each round also lets an account take its label's own label (pointer
+jumping), which shortens long chains in a logarithmic number of rounds. The
+steps are aggregations with map-side combining and equi-joins on unique keys
+(hot identifiers or labels are split by adaptive skew-join handling); every
+round's labels are checkpointed to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -37,7 +41,10 @@ def identity_groups(member: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = links.select("member_id").distinct().withColumn("label", F.col("member_id")).checkpoint()
     for _ in range(max_rounds):
         node_label = links.join(labels, "member_id").groupBy("node").agg(F.min("label").alias("label"))
-        fresh = (links.join(node_label, "node").groupBy("member_id").agg(F.min("label").alias("label"))
+        hop = links.join(node_label, "node").groupBy("member_id").agg(F.min("label").alias("label"))
+        parent = hop.select(F.col("member_id").alias("label"), F.col("label").alias("parent_label"))
+        fresh = (hop.join(parent, "label", "left")
+                 .select("member_id", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
                  .checkpoint())
         moved = fresh.alias("f").join(labels.alias("l"), "member_id").where(
             F.col("f.label") < F.col("l.label")).limit(1).count()

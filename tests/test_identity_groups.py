@@ -59,3 +59,16 @@ def test_chains_link_transitively(spark):
     df = spark.createDataFrame(rows, "id bigint, phone string, mp_open_id string")
     got = {r.member_id: (r.group_id, r.group_size) for r in identity_groups(df).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4)}
+
+
+def test_long_chains_settle_in_few_rounds(spark):
+    # Made-up accounts: account i shares a phone with i+1 (even i) or an open id (odd i).
+    n = 64
+    rows = []
+    for i in range(n):
+        phone = f"555{(i - i % 2):08d}" if i % 2 == 0 else f"555{(i - 1):08d}"
+        oid = f"o{(i + 1) // 2}" if i > 0 else None
+        rows.append((i + 1, phone, oid))
+    df = spark.createDataFrame(rows, "id bigint, phone string, mp_open_id string")
+    got = {r.member_id: (r.group_id, r.group_size) for r in identity_groups(df, max_rounds=12).collect()}
+    assert got == {i + 1: (1, n) for i in range(n)}
