@@ -152,3 +152,12 @@ SELECT g.cw AS cohort_week, CAST(g.k AS INTEGER) AS weeks_since, g.n AS cohort_s
   (SELECT count(*) FROM o JOIN c ON c.id = o.member_id WHERE c.cw = g.cw AND o.ow = g.cw + CAST(7 * g.k AS INTEGER))::DOUBLE / g.n AS rate
 FROM grid g
 """
+
+WEEK_OVER_WEEK_SQL = f"""
+WITH d AS ({DAILY_COUNTS_SQL}),
+l AS (SELECT 'registrations' AS metric, day, reg_count AS v FROM d
+      UNION ALL SELECT 'orders', day, order_count FROM d)
+SELECT a.metric, CAST(date_diff('day', a.day, DATE '2026-11-30') AS INTEGER) AS days_ago, a.day,
+       a.v AS this_week, b.v AS last_week
+FROM l a JOIN l b ON a.metric = b.metric AND b.day = a.day - 7
+"""

@@ -95,3 +95,8 @@ SELECT id, nullif(name, 'null') AS name, nullif(password, 'null') AS password, n
        status, create_time, update_time
 FROM member
 """
+
+
+# Rows an import of the ten source tables copies, stated in SQL (used to test the job).
+IMPORT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_copied FROM {name}" for name in SOURCE_TABLES)
