@@ -4,28 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from memberlens.plans.merges import refresh_profile
+from memberlens.operators.profile import build_member_profile
 from memberlens.schemas import PROFILE, SOURCE_TABLES
 from memberlens.sources.tables import read_source
-from memberlens.streaming.common import StreamJob, applied_batch, read_stream, run_available
+from memberlens.streaming.common import BucketedTable, StreamJob, read_stream, run_available
 
 STREAMED = ("member", "sales_order", "order_item", "coupon_claim", "delivery", "feedback")
+ORDER_INDEX = StructType([StructField("order_id", LongType()), StructField("member_id", LongType())])
 
+# How each landed table is keyed and bucketed: facts by their member, lines by their order,
+# so the rows of a set of members (or orders) are found by reading their buckets only.
+LANDING = {
+    "member": (["id"], ["id"]),
+    "sales_order": (["order_id"], ["member_id"]),
+    "order_item": (["id"], ["order_id"]),
+    "coupon_claim": (["id"], ["member_id"]),
+    "delivery": (["id"], ["member_id"]),
+    "feedback": (["id"], ["member_id"]),
+}
 
-def stream_profile_refresh(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stream_profile_refresh(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                           buckets: int = 64) -> DataFrame:
     """Keep the stored profile equal to the profile over every row that has arrived.
 
     The six fact streams are unioned into one stream, each row carried in the
     struct column of its table, so one micro-batch sees rows of any tables in
-    any interleaving. Each batch lands its rows (one folder per batch, written
-    idempotently) and recomputes only the members the batch touches from the
-    landed rows; a line or delivery that comes before its order, or a fact
-    before its member, is picked up when the missing row arrives.
+    any interleaving. Each batch lands its rows in tables bucketed by member
+    (lines by order, plus an order-to-member index bucketed by order), finds
+    the members it touches, reads only those members' buckets of the landed
+    rows, rebuilds their profiles and rewrites only their buckets of the
+    stored profile. A line or delivery that comes before its order, or a fact
+    before its member, is picked up when the missing row arrives. Landing and
+    profile updates are keyed upserts, so a replayed batch changes nothing.
     """
     job = StreamJob(spark, "profile_refresh", source_dir)
-    profile = job.table("profile")
-    landed_root = f"{job.root}/landed"
+    landed = {name: BucketedTable(spark, f"{job.root}/landed/{name}", keys, buckets, bucket_by)
+              for name, (keys, bucket_by) in LANDING.items()}
+    order_index = BucketedTable(spark, f"{job.root}/landed/order_index", ["order_id"], buckets)
+    profile = BucketedTable(spark, f"{job.root}/profile", ["member_id"], buckets)
     coupon = read_source(spark, source_dir, "coupon")
 
     parts = []
@@ -41,23 +60,36 @@ def stream_profile_refresh(spark: SparkSession, source_dir: str, max_files_per_t
     for p in parts[1:]:
         stream = stream.unionByName(p)
 
-    def landed(name: str) -> DataFrame:
-        return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{landed_root}/{name}")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied_batch(profile):
-            return
-        changed = {}
+        batch = batch.persist()
+        changed = {name: batch.where(F.col("source") == name).select(f"{name}.*") for name in STREAMED}
         for name in STREAMED:
-            rows = batch.where(F.col("source") == name).select(f"{name}.*")
-            rows.write.mode("overwrite").parquet(f"{landed_root}/{name}/batch={batch_id}")
-            changed[name] = spark.read.schema(SOURCE_TABLES[name]).parquet(f"{landed_root}/{name}/batch={batch_id}")
-        full = {name: landed(name) for name in STREAMED}
-        full["coupon"] = coupon
-        stored = profile.read(PROFILE) if profile.exists() else None
-        profile.commit(refresh_profile(stored, full, changed), meta={"batch_id": batch_id})
+            landed[name].upsert(changed[name], SOURCE_TABLES[name])
+        order_index.upsert(changed["sales_order"].select("order_id", "member_id"), ORDER_INDEX)
+
+        line_orders = changed["order_item"].select("order_id").distinct()
+        touched = (changed["member"].select(F.col("id").alias("member_id"))
+                   .unionByName(changed["sales_order"].select("member_id"))
+                   .unionByName(changed["coupon_claim"].select("member_id"))
+                   .unionByName(changed["delivery"].select("member_id"))
+                   .unionByName(changed["feedback"].select("member_id"))
+                   .unionByName(order_index.rows_matching(line_orders, ORDER_INDEX).select("member_id"))
+                   .where(F.col("member_id").isNotNull()).distinct()).persist()
+
+        scoped = {
+            "member": landed["member"].rows_matching(touched.select(F.col("member_id").alias("id")),
+                                                     SOURCE_TABLES["member"]),
+            "coupon": coupon,
+        }
+        for name in ("sales_order", "coupon_claim", "delivery", "feedback"):
+            scoped[name] = landed[name].rows_matching(touched, SOURCE_TABLES[name])
+        scoped["order_item"] = landed["order_item"].rows_matching(
+            scoped["sales_order"].select("order_id"), SOURCE_TABLES["order_item"])
+        profile.upsert(build_member_profile(**scoped), PROFILE)
+        touched.unpersist()
+        batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(apply), job.checkpoint)
     if not profile.exists():
         return spark.createDataFrame([], PROFILE)
-    return profile.read(PROFILE)
+    return profile.read(PROFILE).drop("bucket")
