@@ -27,8 +27,9 @@ def _fingerprint(spark: SparkSession, source_dir: str, names=PROFILE_INPUTS) ->
     parts = []
     for n in names:
         p = jvm.org.apache.hadoop.fs.Path(table_location(source_dir, n))
-        fs = p.getFileSystem(conf)
-        for st in fs.listStatus(p):
+        files = p.getFileSystem(conf).listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
 
