@@ -111,7 +111,7 @@ def registration_cohort_orders(member: DataFrame, sales_order: DataFrame) -> Dat
               .agg(F.count(F.lit(1)).alias("active_members")))
     grid = sizes.select("cohort_week", "cohort_size", F.explode(F.sequence(
         F.lit(0), (F.datediff(last_week, F.col("cohort_week")) / 7).cast("int"))).alias("weeks_since")) \
-        .where(F.col("weeks_since").isNotNull())
+        .where(F.col("weeks_since") >= 0)
     return grid.join(active, ["cohort_week", "weeks_since"], "left").select(
         "cohort_week", F.col("weeks_since").cast("int").alias("weeks_since"),
         F.col("cohort_size").cast("bigint").alias("cohort_size"),

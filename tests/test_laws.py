@@ -157,3 +157,15 @@ def test_event_cleaning_laws(spark, odd):
     report = events.late_event_report(b).collect()
     assert sum(r.repeats for r in report) == b.count() - b.select("event_id").distinct().count()
     assert all(r.very_late <= r.late <= r.rows for r in report)
+
+
+def test_cohorts_after_the_last_order_week_have_no_rows(spark):
+    from memberlens.operators.trends import registration_cohort_orders
+    # Made-up members: one registered before the only completed order, one after it.
+    members = spark.createDataFrame([(1, dt.datetime(2026, 11, 2, 9)), (2, dt.datetime(2026, 11, 30, 9))],
+                                    "id bigint, create_time timestamp_ntz")
+    orders = spark.createDataFrame([(10, 1, 2, dt.datetime(2026, 11, 10, 9))],
+                                   "order_id bigint, member_id bigint, order_status int, create_time timestamp_ntz")
+    rows = sorted((str(r.cohort_week), r.weeks_since, r.active_members)
+                  for r in registration_cohort_orders(members, orders).collect())
+    assert rows == [("2026-11-02", 0, 0), ("2026-11-02", 1, 1)]
