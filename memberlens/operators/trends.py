@@ -109,7 +109,7 @@ def registration_cohort_orders(member: DataFrame, sales_order: DataFrame) -> Dat
     active = (counted.where(F.col("order_week") >= F.col("cohort_week"))
               .groupBy("cohort_week", (F.datediff("order_week", "cohort_week") / 7).cast("int").alias("weeks_since"))
               .agg(F.count(F.lit(1)).alias("active_members")))
-    grid = sizes.select("cohort_week", "cohort_size", F.explode(F.sequence(
+    grid = sizes.where(F.col("cohort_week") <= last_week).select("cohort_week", "cohort_size", F.explode(F.sequence(
         F.lit(0), (F.datediff(last_week, F.col("cohort_week")) / 7).cast("int"))).alias("weeks_since")) \
         .where(F.col("weeks_since") >= 0)
     return grid.join(active, ["cohort_week", "weeks_since"], "left").select(
