@@ -169,3 +169,13 @@ def test_cohorts_after_the_last_order_week_have_no_rows(spark):
     rows = sorted((str(r.cohort_week), r.weeks_since, r.active_members)
                   for r in registration_cohort_orders(members, orders).collect())
     assert rows == [("2026-11-02", 0, 0), ("2026-11-02", 1, 1)]
+
+
+def test_rfm_with_fewer_members_than_groups(spark):
+    # Made-up orders of three members.
+    orders = spark.createDataFrame(
+        [(1, 1, 2, Decimal("5.00"), dt.datetime(2026, 11, 29, 9)), (2, 2, 2, Decimal("9.00"), dt.datetime(2026, 11, 1, 9)),
+         (3, 3, 2, Decimal("9.00"), dt.datetime(2026, 11, 1, 9))],
+        "order_id bigint, member_id bigint, order_status int, pay_price decimal(10,2), create_time timestamp_ntz")
+    got = {r.member_id: r.segment for r in sales.rfm_segments(orders, dt.date(2026, 11, 30)).collect()}
+    assert got == {1: "311", 2: "112", 3: "112"}
