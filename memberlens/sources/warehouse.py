@@ -7,6 +7,8 @@ that table's previous version in place and a rerun replaces, never appends.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -67,6 +69,7 @@ def import_snapshot(spark: SparkSession, sources: dict[str, DataFrame], warehous
             target.commit(df)
             results.append((name.lower(), target.read().count()))
         except Exception:
+            logging.getLogger(__name__).exception("copy of %s failed; its previous version stays", name)
             results.append((name.lower(), None))
     return spark.createDataFrame(results, "table_name string, rows_copied bigint")
 

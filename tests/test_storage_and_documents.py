@@ -114,3 +114,15 @@ def test_concurrent_commits_both_land(spark):
         th.join()
     assert not errors
     assert t.current()["version"] == 3 and t.read().count() in (2, 3, 4)
+
+
+def test_failed_table_copy_keeps_its_previous_copy(spark):
+    from memberlens.sources.warehouse import import_snapshot
+    root = tempfile.mkdtemp(prefix="wh-")
+    good, other = spark.range(3), spark.range(5)
+    first = {r.table_name: r.rows_copied for r in import_snapshot(spark, {"A": good, "b": other}, root).collect()}
+    assert first == {"a": 3, "b": 5}
+    broken = spark.range(4).select(F.when(F.col("id") == 3, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    second = {r.table_name: r.rows_copied for r in import_snapshot(spark, {"A": spark.range(7), "b": broken}, root).collect()}
+    assert second == {"a": 7, "b": None}
+    assert VersionedTable(spark, f"{root}/b").read().count() == 5
