@@ -30,12 +30,12 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="memberlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function, e.g. reports.funnel")
     parser.add_argument("source_dir", help="folder with one <table>.parquet per source table")
-    parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"memberlens {args.job}").getOrCreate()
     result = resolve(args.job)(spark, args.source_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
 

@@ -34,8 +34,11 @@ TEXT_OPTIONS = {
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
-    """Write ``df`` as warehouse text (replacing ``path``)."""
-    df.write.mode("overwrite").options(**TEXT_OPTIONS).csv(path)
+    """Write ``df`` as warehouse text to a new folder ``path`` (an existing one is an error).
+
+    To replace a table, write a new version with ``plans.storage.VersionedTable``.
+    """
+    df.write.mode("errorifexists").options(**TEXT_OPTIONS).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -88,7 +91,7 @@ def warehouse_text_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     member = read_source(spark, source_dir, "member")
     table = VersionedTable(spark, table_path(spark, "warehouse_text/member"))
-    record = table.commit_with(lambda path: member.write.mode("errorifexists").options(**TEXT_OPTIONS).csv(path))
+    record = table.commit_with(lambda path: write_delimited(member, path))
     return read_delimited(spark, f"{table.path}/{record['version_dir']}", SOURCE_TABLES["member"])
 
 
