@@ -91,7 +91,7 @@ def test_pages_cover_the_audience_once(profile):
 @pytest.mark.parametrize("tag", [("shoeSize", "1", "match"), ("sex", "1", "equals"), ("channel", "x", "match"),
                                  ("reg_time", "2026/11/01", "rangeGte"), ("order_money", "5-", "rangeBoth"),
                                  ("Sex", "1", "match"), ("phone", "1", "rangeGte")])
-def test_bad_tags_are_rejected_before_any_scan(tag):
+def test_bad_tags_are_rejected_before_any_scan(spark, tag):
     with pytest.raises(TagError):
         validate([tag], PROFILE)
 
