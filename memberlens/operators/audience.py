@@ -33,15 +33,22 @@ def audience_all_tags(profile: DataFrame, tags: Iterable = DEFAULT_ALL_TAGS_REQU
 
 
 def audience_page(profile: DataFrame, tags: Iterable = DEFAULT_REQUEST, offset: int = 0,
-                  size: int = 1000) -> DataFrame:
+                  size: int = 1000, after: tuple[int, int] | None = None) -> DataFrame:
     """One page of the audience, most positive tags matched first, then by member id.
 
-    ``orderBy().offset().limit()`` plans as a top-k (TakeOrderedAndProject) for
-    early pages instead of a full sort of the audience.
+    ``orderBy().offset().limit()`` plans as a top-k (TakeOrderedAndProject):
+    each task keeps only its best ``offset + size`` rows. For deep pages, pass
+    ``after`` = (matched, member_id) of the last row of the previous page
+    instead of an offset: the page is then a filter plus a top-``size``, however
+    far into the audience it is.
     """
     tags = list(tags)
     scored = profile.where(tagfn.any_positive_no_excluded(tags, profile.schema)).select(
         "member_id", "phone", tagfn.matched_count(tags, profile.schema).alias("matched"))
+    if after is not None:
+        last_matched, last_id = after
+        scored = scored.where((F.col("matched") < last_matched)
+                              | ((F.col("matched") == last_matched) & (F.col("member_id") > last_id)))
     page = scored.orderBy(F.desc("matched"), F.asc("member_id"))
     if offset:
         page = page.offset(offset)

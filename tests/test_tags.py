@@ -111,3 +111,17 @@ def test_campaigns_match_single_requests(profile):
         got.setdefault(r.campaign, []).append(r.member_id)
     for name in ("a", "b", "all"):
         assert sorted(got.get(name, [])) == ids(audience.select_audience(profile, requests[name]))
+
+
+def test_cursor_pages_equal_offset_pages(spark, sf001):
+    from memberlens.operators.profile import build_member_profile
+    from memberlens.sources.tables import Sources
+    p = build_member_profile(**Sources(spark, sf001).profile_inputs()).cache()
+    tags = [("sex", "1", "match"), ("orderCount", "2", "rangeGte"), ("channel", "3", "match")]
+    by_offset, by_cursor, after = [], [], None
+    for k in range(4):
+        by_offset += [tuple(r) for r in audience.audience_page(p, tags, offset=k * 250, size=250).collect()]
+        page = [tuple(r) for r in audience.audience_page(p, tags, size=250, after=after).collect()]
+        by_cursor += page
+        after = (page[-1][2], page[-1][0]) if page else after
+    assert by_cursor == by_offset and len(by_offset) == 1000
