@@ -150,3 +150,15 @@ def test_huge_ranks_and_unicode_spaces(spark):
     df = parse_lines(spark.createDataFrame([(dt.date(2026, 8, 3), l) for l in lines], "log_day date, line string"))
     assert [r.rank for r in df.collect()] == [None, 1, 1]
     assert [tuple(r) for r in query_normalized_counts(df).collect()] == [("oat latte", 2, 2)]
+
+
+def test_period_filter_bounds(spark):
+    from memberlens.functions.dates import in_period
+    # Made-up times around the bounds of a two-day period.
+    df = spark.createDataFrame([(dt.datetime(2026, 11, 21, 23, 59, 59),), (dt.datetime(2026, 11, 22),),
+                                (dt.datetime(2026, 11, 23, 23, 59),), (dt.datetime(2026, 11, 24),), (None,)],
+                               "t timestamp_ntz")
+    inside = df.where(in_period("t", dt.date(2026, 11, 22), dt.date(2026, 11, 24))).collect()
+    assert [r.t for r in inside] == [dt.datetime(2026, 11, 22), dt.datetime(2026, 11, 23, 23, 59)]
+    assert df.where(in_period("t", end=dt.date(2026, 11, 22))).count() == 1
+    assert df.where(in_period("t", start=dt.datetime(2026, 11, 23, 23, 59))).count() == 2
