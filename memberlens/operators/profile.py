@@ -183,3 +183,19 @@ LEFT JOIN f ON f.member_id = m.id LEFT JOIN c ON c.member_id = m.id
 LEFT JOIN ch ON ch.member_id = m.id LEFT JOIN d ON d.member_id = m.id
 LEFT JOIN fb ON fb.member_id = m.id
 """
+
+
+def known_before_sql(day: str, body: str) -> str:
+    """``body`` run over the profile inputs as known before ``day`` (yyyy-MM-dd), in SQL."""
+    bound = f"TIMESTAMP '{day} 00:00:00'"
+    return (f"WITH member AS (SELECT * FROM member WHERE create_time < {bound}), "
+            f"sales_order AS (SELECT * FROM sales_order WHERE create_time < {bound}), "
+            f"order_item AS (SELECT * FROM order_item WHERE create_time < {bound}), "
+            f"coupon_claim AS (SELECT * FROM coupon_claim WHERE create_time < {bound}), "
+            f"delivery AS (SELECT * FROM delivery WHERE pick_time < {bound}) "
+            f"SELECT * FROM ({body})")
+
+
+# The profile as it stood at the end of 2026-11-30, stated in SQL (used to test the snapshot job).
+PROFILE_SNAPSHOT_SQL = (f"SELECT DATE '2026-11-30' AS snapshot_day, * FROM "
+                        f"({known_before_sql('2026-12-01', MEMBER_PROFILE_SQL)})")

@@ -204,3 +204,19 @@ FROM t x JOIN t y ON x.member_id = y.member_id
   AND (x.tag_group < y.tag_group OR (x.tag_group = y.tag_group AND x.tag < y.tag))
 GROUP BY 1, 2, 3, 4
 """)
+
+
+def _tag_changes_sql() -> str:
+    from memberlens.operators.profile import known_before_sql
+    after = known_before_sql("2026-11-30", MEMBER_TAGS_SQL)
+    before = known_before_sql("2026-11-29", MEMBER_TAGS_SQL.replace("DATE '2026-11-30'", "DATE '2026-11-29'"))
+    return f"""
+WITH a AS ({after}), b AS ({before})
+SELECT member_id, tag_group, tag, 'added' AS change FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT member_id, tag_group, tag, 'removed' FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
+
+# Tags gained and lost on 2026-11-30, stated in SQL (used to test the job).
+TAG_CHANGES_SQL = _tag_changes_sql()
