@@ -63,3 +63,24 @@ def audience_text_match(spark: SparkSession, source_dir: str, match_words=("cour
     """Members whose feedback text shares a word with the query and none with the excluded words."""
     src = Sources(spark, source_dir)
     return audience.text_audience(src.member, src.feedback, match_words, excluded_words)
+
+
+def _default_campaigns_sql() -> str:
+    from memberlens.operators.profile import MEMBER_PROFILE_SQL
+    return f"""
+WITH p AS ({MEMBER_PROFILE_SQL})
+SELECT 'male_members' AS campaign, member_id, phone FROM p WHERE sex = '1'
+UNION ALL
+SELECT 'repeat_buyers_no_complaints', member_id, phone FROM p
+WHERE order_count >= 2 AND NOT coalesce(feedback = 4, false)
+UNION ALL
+SELECT 'coffee_fans', member_id, phone FROM p WHERE list_has_any(fav_goods, [1, 2, 3, 4])
+UNION ALL
+SELECT 'big_spenders', member_id, phone FROM p WHERE order_money BETWEEN 100 AND 100000
+UNION ALL
+SELECT 'everyone', member_id, phone FROM p
+"""
+
+
+# The audiences of the default campaigns (the misspelled one is rejected), stated in SQL.
+DEFAULT_CAMPAIGNS_SQL = _default_campaigns_sql()
