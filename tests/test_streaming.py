@@ -130,3 +130,18 @@ def test_profile_refresh_with_facts_before_their_members(spark, odd, fresh_dir):
     read_source(spark, odd, "coupon").write.parquet(f"{fresh_dir}/coupon.parquet")
     got = stream_profile_refresh(spark, fresh_dir, max_files_per_trigger=1)
     same(got, build_member_profile(**Sources(spark, odd).profile_inputs()))
+
+
+def test_behavior_dedupe_survives_a_restart(spark, odd, fresh_dir):
+    # Made-up redeliveries two days later, split across a stop and a restart.
+    b = read_source(spark, odd, "behavior")
+    extra = b.where(F.col("event_id") < 30).withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 2 DAYS"))
+    src = tempfile.mkdtemp(prefix="behavior-src-")
+    b.unionByName(extra).write.parquet(f"{src}/behavior.parquet")
+    split_source(spark, src, ["behavior"], fresh_dir, pieces=4, first=2)
+    stream_behavior_dedupe(spark, fresh_dir, max_files_per_trigger=1)
+    split_source(spark, src, ["behavior"], fresh_dir, pieces=4, start=3)
+    got = stream_behavior_dedupe(spark, fresh_dir, max_files_per_trigger=1)
+    expected = emit_brute_force(read_source(spark, src, "behavior").collect())
+    assert sorted((r.event_id, r.received_at) for r in got.collect()) == sorted(
+        (r.event_id, r.received_at) for r in expected)
