@@ -145,3 +145,22 @@ def test_behavior_dedupe_survives_a_restart(spark, odd, fresh_dir):
     expected = emit_brute_force(read_source(spark, src, "behavior").collect())
     assert sorted((r.event_id, r.received_at) for r in got.collect()) == sorted(
         (r.event_id, r.received_at) for r in expected)
+
+
+def test_funnel_counts_and_day_table_survive_a_restart(spark, sf001, fresh_dir):
+    split_source(spark, sf001, ["behavior", "sales_order"], fresh_dir, pieces=6, first=3)
+    stream_funnel_stage_counts(spark, fresh_dir, max_files_per_trigger=1)
+    stream_daily_orders(spark, fresh_dir, max_files_per_trigger=1)
+    split_source(spark, sf001, ["behavior", "sales_order"], fresh_dir, pieces=6, start=4)
+    got = stream_funnel_stage_counts(spark, fresh_dir, max_files_per_trigger=1)
+    days = stream_daily_orders(spark, fresh_dir, max_files_per_trigger=1)
+    b = read_source(spark, sf001, "behavior")
+    stage = F.lower(F.trim("stage"))
+    expected = (b.where(F.col("received_at") <= F.col("event_time") + F.expr("INTERVAL 24 HOURS"))
+                .where(stage.isin("present", "click", "add_cart"))
+                .groupBy(F.to_date("event_time").alias("day"), stage.alias("stage"))
+                .agg(F.count_distinct("event_id").alias("events"), F.count_distinct("member_id").alias("members")))
+    same(got, expected)
+    orders = read_source(spark, sf001, "sales_order")
+    same(days, orders.groupBy(F.to_date("create_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("origin_price").cast("decimal(20,2)").alias("gmv")))
