@@ -164,3 +164,13 @@ def test_funnel_counts_and_day_table_survive_a_restart(spark, sf001, fresh_dir):
     orders = read_source(spark, sf001, "sales_order")
     same(days, orders.groupBy(F.to_date("create_time").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("origin_price").cast("decimal(20,2)").alias("gmv")))
+
+
+def test_profile_refresh_survives_a_restart(spark, odd, fresh_dir):
+    names = ["member", "sales_order", "order_item", "coupon_claim", "delivery", "feedback"]
+    read_source(spark, odd, "coupon").write.parquet(f"{fresh_dir}/coupon.parquet")
+    split_source(spark, odd, names, fresh_dir, pieces=3, first=1)
+    stream_profile_refresh(spark, fresh_dir, max_files_per_trigger=1)
+    split_source(spark, odd, names, fresh_dir, pieces=3, start=2)
+    got = stream_profile_refresh(spark, fresh_dir, max_files_per_trigger=1)
+    same(got, build_member_profile(**Sources(spark, odd).profile_inputs()))
