@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.functions.dates import in_period
 from memberlens.schemas import CHANNEL_BOUGHT, CHANNEL_ISSUED, COMPLETED, FREE_COUPON_ID
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
@@ -84,7 +85,7 @@ def coupon_reminders(coupon_claim: DataFrame, as_of: dt.date = DEFAULT_AS_OF, va
     start, end = as_of - dt.timedelta(days=valid_days), as_of + dt.timedelta(days=1)
     kind = _kind(F.col("coupon_id"), F.col("coupon_channel"))
     return (
-        coupon_claim.where((F.col("create_time") >= _ts(start)) & (F.col("create_time") < _ts(end)))
+        coupon_claim.where(in_period("create_time", start, end))
         .select(kind.alias("kind"), F.to_date("create_time").alias("day"))
         .where(F.col("kind").isNotNull())
         .groupBy("kind", "day").agg(F.count(F.lit(1)).alias("claims"))
