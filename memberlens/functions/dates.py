@@ -78,7 +78,8 @@ def normalize_dates(df: DataFrame, column: str, styles=tuple(DATE_STYLES),
         inside = (F.lit(i) >= first) & (F.lit(i) <= last)
         parts.append(F.when(inside, digits.substr(before + 1, F.lit(width)).cast("int"))
                      .otherwise(F.lit(_DEFAULTS[i])))
-    staged = staged.withColumn("_ts", F.when(F.col("_found").isNotNull(), F.try_make_timestamp_ntz(*parts)))
+    staged = staged.withColumn("_ts", F.when(F.col("_found").isNotNull() & (parts[-1] < 60),
+                                               F.try_make_timestamp_ntz(*parts)))
     ok = F.col("_ts").isNotNull()
     return staged.withColumns({
         "style": F.when(ok, F.col("_found.style")),
@@ -143,20 +144,25 @@ FROM coupon_claim
 """
 
 
+def moment(value: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal; a date stands for its midnight.
+
+    It is written as text: a datetime literal would pass through the session's time zone.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
 def in_period(column: str, start: dt.datetime | dt.date | None = None,
               end: dt.datetime | dt.date | None = None) -> Column:
     """``start <= column < end`` on a TIMESTAMP_NTZ column; either bound may be left open.
 
     Bounds are typed literals, so the comparison can be pushed to the scan.
     """
-    def lit(v):
-        if isinstance(v, dt.datetime):
-            return F.lit(v).cast("timestamp_ntz")
-        return F.lit(dt.datetime.combine(v, dt.time())).cast("timestamp_ntz")
-
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(column) >= lit(start))
+        cond = cond & (F.col(column) >= moment(start))
     if end is not None:
-        cond = cond & (F.col(column) < lit(end))
+        cond = cond & (F.col(column) < moment(end))
     return cond

@@ -50,8 +50,9 @@ class Tag:
         if hasattr(t, "asDict"):
             d = t.asDict()
             return cls(d["name"], d.get("value"), d["type"])
-        name, value, kind = t
-        return cls(name, value, kind)
+        if isinstance(t, str) or len(t) != 3:
+            raise TagError(f"a tag needs a name, a value and a type, not {t!r}")
+        return cls(*t)
 
     @property
     def positive(self) -> bool:
@@ -75,6 +76,9 @@ def _scalar(value: Any, dtype: T.DataType, name: str) -> Any:
                 raise ValueError
             if isinstance(value, str) and not re.fullmatch(r"\s*-?\d+\s*", value):
                 raise ValueError
+            bits = 64 if isinstance(dtype, T.LongType) else 32
+            if not -(1 << bits - 1) <= int(value) < 1 << bits - 1:
+                raise ValueError
             return int(value)
         if isinstance(dtype, T.DecimalType):
             if isinstance(value, float):

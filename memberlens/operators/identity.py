@@ -34,12 +34,13 @@ def identity_links(member: DataFrame) -> DataFrame:
     return links.join(shared, "node", "left_semi")
 
 
-def identity_groups(member: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_groups(member: DataFrame) -> DataFrame:
     """member_id, group_id (smallest member id of the group), group_size; groups of 2 or more."""
     checkpoint_dir(member.sparkSession)
     links = identity_links(member).checkpoint()
     labels = links.select("member_id").distinct().withColumn("label", F.col("member_id")).checkpoint()
-    for _ in range(max_rounds):
+    moved = True
+    while moved:
         node_label = links.join(labels, "member_id").groupBy("node").agg(F.min("label").alias("label"))
         hop = links.join(node_label, "node").groupBy("member_id").agg(F.min("label").alias("label"))
         parent = hop.select(F.col("member_id").alias("label"), F.col("label").alias("parent_label"))
@@ -47,12 +48,8 @@ def identity_groups(member: DataFrame, max_rounds: int = 100) -> DataFrame:
                  .select("member_id", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
                  .checkpoint())
         moved = fresh.alias("f").join(labels.alias("l"), "member_id").where(
-            F.col("f.label") < F.col("l.label")).limit(1).count()
+            F.col("f.label") < F.col("l.label")).limit(1).count() > 0
         labels = fresh
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
         "member_id", F.col("label").alias("group_id"), "group_size")

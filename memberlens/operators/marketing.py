@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.functions.dates import in_period
+from memberlens.functions.dates import in_period, moment
 from memberlens.schemas import CHANNEL_BOUGHT, CHANNEL_ISSUED, COMPLETED, FREE_COUPON_ID
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
 STAGES = ("present", "click", "add_cart", "ordered", "order_again", "charge_coupon")
 
 
-def _ts(d: dt.date) -> F.Column:
-    return F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz")
-
-
 def member_stage_flags(behavior: DataFrame, sales_order: DataFrame, coupon_claim: DataFrame) -> DataFrame:
     """One row per member reached by any funnel stage, with a flag per stage.
 
@@ -59,7 +57,8 @@ def funnel(behavior: DataFrame, sales_order: DataFrame, coupon_claim: DataFrame)
 def funnel_by_channel(member: DataFrame, behavior: DataFrame, sales_order: DataFrame,
                       coupon_claim: DataFrame) -> DataFrame:
     """The six stage sizes per registration channel; unknown members fall under channel NULL."""
-    flags = member_stage_flags(behavior, sales_order, coupon_claim)
+    in_some_stage = reduce(or_, [F.col(s) for s in STAGES])
+    flags = member_stage_flags(behavior, sales_order, coupon_claim).where(in_some_stage)
     channels = member.select(F.col("id").alias("member_id"), F.col("member_channel").alias("channel"))
     return flags.join(channels, "member_id", "left").groupBy("channel").agg(*_stage_counts())
 
@@ -106,8 +105,8 @@ def coupon_expiry_buckets(coupon_claim: DataFrame, as_of: dt.date = DEFAULT_AS_O
     lo = min(b[1] for b in buckets)
     hi = max(b[1] for b in buckets)
     counts = (
-        coupon_claim.where((F.col("create_time") >= _ts(as_of - dt.timedelta(days=hi)))
-                           & (F.col("create_time") < _ts(as_of - dt.timedelta(days=lo - 1))))
+        coupon_claim.where((F.col("create_time") >= moment(as_of - dt.timedelta(days=hi)))
+                           & (F.col("create_time") < moment(as_of - dt.timedelta(days=lo - 1))))
         .select(_kind(F.col("coupon_id"), F.col("coupon_channel")).alias("kind"), age.alias("age_days"))
         .where(F.col("kind").isNotNull())
         .groupBy("kind", "age_days").agg(F.count(F.lit(1)).alias("claims"))

@@ -26,6 +26,8 @@ def profile_quality_report(profile: DataFrame, key: str = "member_id") -> DataFr
     out = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("members"), F.count_if("filled").alias("filled"),
         F.count_distinct("v").alias("distinct_values"))
+    names = profile.sparkSession.createDataFrame([(f.name,) for f in cols], "column_name string")
+    out = names.join(out, "column_name", "left").fillna(0, ["members", "filled", "distinct_values"])
     return out.select("column_name", "members", "filled",
                       F.try_divide(F.col("filled") * 100.0, F.col("members")).cast("double").alias("fill_pct"),
                       "distinct_values")

@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from memberlens.functions.dates import in_period, moment
 from memberlens.schemas import COMPLETED
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
 
 
-def _ts(d: dt.date) -> F.Column:
-    return F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz")
-
-
 def calendar(spark, start: dt.date, end: dt.date, name: str = "day") -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
     return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias(name))
@@ -36,7 +33,7 @@ def growth_series(member: DataFrame, sales_order: DataFrame, as_of: dt.date = DE
     spark = member.sparkSession
     start = as_of - dt.timedelta(days=days)
     opening = start - dt.timedelta(days=1)
-    end = _ts(as_of + dt.timedelta(days=1))
+    end = moment(as_of + dt.timedelta(days=1))
 
     def bucket(ts: F.Column) -> F.Column:
         return F.greatest(F.to_date(ts), F.lit(opening))
@@ -63,30 +60,27 @@ def growth_series(member: DataFrame, sales_order: DataFrame, as_of: dt.date = DE
 
 def daily_counts(member: DataFrame, sales_order: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                  days: int = 14) -> DataFrame:
-    """Registrations and orders (any status) per day over ``[as_of - days, as_of)``, zero-filled."""
-    spark = member.sparkSession
-    start, end = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
-    def within(c: str) -> F.Column:
-        return (F.col(c) >= _ts(start)) & (F.col(c) < _ts(as_of))
+    """Registrations and orders (any status) per day over ``[as_of - days, as_of)``; days with neither are absent."""
+    start = as_of - dt.timedelta(days=days)
 
-    regs = member.where(within("create_time")).groupBy(F.to_date("create_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("reg_count"))
-    orders = sales_order.where(within("create_time")).groupBy(F.to_date("create_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("order_count"))
-    return calendar(spark, start, end).join(regs, "day", "left").join(orders, "day", "left").select(
-        "day", F.coalesce("reg_count", F.lit(0)).cast("bigint").alias("reg_count"),
-        F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"))
+    def per_day(df: DataFrame, name: str) -> DataFrame:
+        return df.where(in_period("create_time", start, as_of)).groupBy(F.to_date("create_time").alias("day")).agg(
+            F.count(F.lit(1)).alias(name))
+
+    both = per_day(member, "reg_count").join(per_day(sales_order, "order_count"), "day", "full")
+    return both.fillna(0, ["reg_count", "order_count"])
 
 
 def week_over_week(daily: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """For k = 1..7: day ``as_of - k`` against the same weekday a week earlier, per metric."""
-    long = daily.select("day", F.expr(
+    """For k = 1..7: day ``as_of - k`` against the same weekday a week earlier, per metric; 0 for a day without rows."""
+    days_ago = F.datediff(F.lit(as_of), F.col("day"))
+    long = daily.select(days_ago.alias("ago"), F.expr(
         "stack(2, 'registrations', reg_count, 'orders', order_count) AS (metric, value)"))
-    w = Window.partitionBy("metric").orderBy("day")
-    paired = long.select("metric", "day", F.col("value").alias("this_week"),
-                         F.lag("value", 7).over(w).alias("last_week"))
-    return paired.where(F.col("last_week").isNotNull()).select(
-        "metric", F.datediff(F.lit(as_of), F.col("day")).alias("days_ago"), "day", "this_week", "last_week")
+    grid = daily.sparkSession.range(1, 8).select(
+        F.col("id").cast("int").alias("days_ago"), F.explode(F.array(F.lit("registrations"), F.lit("orders"))).alias("metric"))
+    week = lambda shift, name: long.select("metric", (F.col("ago") - shift).alias("days_ago"), F.col("value").alias(name))
+    return (grid.join(week(0, "this_week"), ["metric", "days_ago"], "left").join(week(7, "last_week"), ["metric", "days_ago"], "left")
+            .fillna(0, ["this_week", "last_week"]))
 
 
 def registration_cohort_orders(member: DataFrame, sales_order: DataFrame) -> DataFrame:
@@ -131,11 +125,9 @@ FROM days
 """
 
 DAILY_COUNTS_SQL = """
-WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-11-16', DATE '2026-11-30', INTERVAL 1 DAY) t(d))
-SELECT day,
-  (SELECT count(*) FROM member WHERE CAST(create_time AS DATE) = day) AS reg_count,
-  (SELECT count(*) FROM sales_order WHERE CAST(create_time AS DATE) = day) AS order_count
-FROM days
+WITH rows AS (SELECT create_time, 1 AS reg, 0 AS ord FROM member UNION ALL SELECT create_time, 0, 1 FROM sales_order)
+SELECT CAST(create_time AS DATE) AS day, CAST(sum(reg) AS BIGINT) AS reg_count, CAST(sum(ord) AS BIGINT) AS order_count
+FROM rows WHERE create_time >= DATE '2026-11-16' AND create_time < DATE '2026-11-30' GROUP BY 1
 """
 
 REGISTRATION_COHORT_ORDERS_SQL = """
@@ -153,11 +145,10 @@ SELECT g.cw AS cohort_week, CAST(g.k AS INTEGER) AS weeks_since, g.n AS cohort_s
 FROM grid g
 """
 
-WEEK_OVER_WEEK_SQL = f"""
-WITH d AS ({DAILY_COUNTS_SQL}),
-l AS (SELECT 'registrations' AS metric, day, reg_count AS v FROM d
-      UNION ALL SELECT 'orders', day, order_count FROM d)
-SELECT a.metric, CAST(date_diff('day', a.day, DATE '2026-11-30') AS INTEGER) AS days_ago, a.day,
-       a.v AS this_week, b.v AS last_week
-FROM l a JOIN l b ON a.metric = b.metric AND b.day = a.day - 7
+WEEK_OVER_WEEK_SQL = """
+WITH rows AS (SELECT 'registrations' AS metric, create_time FROM member UNION ALL SELECT 'orders', create_time FROM sales_order)
+SELECT metric, CAST(k AS INTEGER) AS days_ago,
+  (SELECT count(*) FROM rows r WHERE r.metric = m.metric AND CAST(create_time AS DATE) = DATE '2026-11-30' - CAST(k AS INTEGER)) AS this_week,
+  (SELECT count(*) FROM rows r WHERE r.metric = m.metric AND CAST(create_time AS DATE) = DATE '2026-11-23' - CAST(k AS INTEGER)) AS last_week
+FROM (VALUES ('registrations'), ('orders')) m(metric), range(1, 8) t(k)
 """

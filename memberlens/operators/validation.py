@@ -1,104 +1,62 @@
-"""Source validation: each row checked against the project's codes and links.
-
-A failing row goes to a quarantine table with every reason it fails. Link
-checks are left joins against the referenced table's distinct keys, so the
-planner can broadcast small key sets and shuffle large ones.
-"""
+"""Source validation: each row checked against the codes and links of the shop database."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SCHEMA = "table_name string, row_key bigint, reasons array<string>, row string"
-
 
-def _flag(cond: Column, reason: str) -> Column:
-    return F.when(F.coalesce(cond, F.lit(False)), F.lit(reason))
+def _unless(holds: Column) -> Column:
+    """Whether a condition fails; one that a NULL leaves open fails too."""
+    return ~F.coalesce(holds, F.lit(False))
 
 
-def _link(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Adds boolean ``flag``: ``column`` is not NULL and names no row of ``keys``."""
-    ref = keys.select(F.col(key).alias(f"_{flag}_k")).distinct().withColumn(f"_{flag}_hit", F.lit(True))
-    joined = df.join(ref, df[column] == F.col(f"_{flag}_k"), "left")
-    return joined.withColumn(flag, F.col(column).isNotNull() & F.col(f"_{flag}_hit").isNull()).drop(
-        f"_{flag}_k", f"_{flag}_hit")
+def _broken(table: str, df: DataFrame, key: str, **rules: Column) -> DataFrame:
+    """One row per row of ``df`` and rule it breaks."""
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+    return df.select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("row_id"),
+                     F.explode(names).alias("rule"))
 
 
-def _bad_rows(name: str, df: DataFrame, key: str, checks: list[Column]) -> DataFrame:
-    original = [c for c in df.columns if not c.startswith("bad_")]
-    reasons = F.filter(F.array(*checks), lambda r: r.isNotNull())
-    return df.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
-                     reasons.alias("reasons"), F.to_json(F.struct(*original), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("row")).where(
-        F.size("reasons") > 0)
+def _linked(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``df`` with ``found``: whether ``column`` names a row of ``keys``, NULL if not."""
+    known = keys.select(F.col(key).alias(column)).distinct().withColumn("found", F.lit(True))
+    return df.join(known, column, "left")
 
 
 def quarantine(src) -> DataFrame:
-    """Rows of the source tables that break a code or link rule, with their reasons."""
-    member, orders, items = src.member, src.sales_order, src.order_item
-    commodity, coupon, claims = src.commodity, src.coupon, src.coupon_claim
-    delivery, feedback, behavior = src.delivery, src.feedback, src.behavior
-
-    m = member
-    out = [_bad_rows("member", m, "id", [
-        _flag(~m.sex.isin("1", "2", "-1") | m.sex.isNull(), "sex is not 1, 2 or -1"),
-        _flag(~m.member_channel.between(1, 5) | m.member_channel.isNull(), "member_channel is not 1 to 5"),
-        _flag(~m.status.isin(0, 1) | m.status.isNull(), "status is not 0 or 1"),
-        _flag(m.phone.isNotNull() & ~m.phone.rlike(r"^[0-9]{11}$"), "phone is not 11 digits"),
-        _flag(m.create_time.isNull(), "create_time is missing"),
-    ])]
-
-    o = _link(orders, "member_id", member, "id", "bad_member")
-    out.append(_bad_rows("sales_order", o, "order_id", [
-        _flag(F.col("member_id").isNull(), "member_id is missing"),
-        _flag(F.col("bad_member"), "member_id names no member"),
-        _flag(~F.col("order_status").isin(1, 2, 3) | F.col("order_status").isNull(), "order_status is not 1, 2 or 3"),
-        _flag(F.col("pay_price") < 0, "pay_price is negative"),
-        _flag(F.col("pay_price").isNull(), "pay_price is missing"),
-        _flag(F.col("create_time").isNull(), "create_time is missing"),
-    ]))
-
-    i = _link(_link(items, "order_id", orders, "order_id", "bad_order"), "commodity_id", commodity, "id", "bad_good")
-    out.append(_bad_rows("order_item", i, "id", [
-        _flag(F.col("bad_order"), "order_id names no order"),
-        _flag(F.col("commodity_id").isNull(), "commodity_id is missing"),
-        _flag(F.col("bad_good"), "commodity_id names no good"),
-        _flag(~F.col("commodity_num").between(1, 1_000_000) | F.col("commodity_num").isNull(),
-              "commodity_num is not a positive count"),
-    ]))
-
-    c = _link(_link(claims, "coupon_id", coupon, "id", "bad_coupon"), "member_id", member, "id", "bad_member")
-    out.append(_bad_rows("coupon_claim", c, "id", [
-        _flag(F.col("coupon_id").isNull(), "coupon_id is missing"),
-        _flag(F.col("bad_coupon"), "coupon_id names no coupon"),
-        _flag(F.col("member_id").isNull(), "member_id is missing"),
-        _flag(F.col("bad_member"), "member_id names no member"),
-        _flag(~F.col("coupon_channel").isin(1, 2) | F.col("coupon_channel").isNull(), "coupon_channel is not 1 or 2"),
-    ]))
-
-    d = _link(delivery, "order_id", orders, "order_id", "bad_order")
-    out.append(_bad_rows("delivery", d, "id", [
-        _flag(F.col("bad_order"), "order_id names no order"),
-        _flag(F.col("arrive_time") < F.col("pick_time"), "arrive_time is before pick_time"),
-        _flag(F.col("pick_time").isNull(), "pick_time is missing"),
-    ]))
-
-    f = _link(feedback, "member_id", member, "id", "bad_member")
-    out.append(_bad_rows("feedback", f, "id", [
-        _flag(F.col("member_id").isNull(), "member_id is missing"),
-        _flag(F.col("bad_member"), "member_id names no member"),
-        _flag(~F.col("feedback_type").between(1, 4) | F.col("feedback_type").isNull(), "feedback_type is not 1 to 4"),
-        _flag(F.col("feedback_content").isNull(), "feedback_content is missing"),
-    ]))
-
-    b = behavior
-    out.append(_bad_rows("behavior", b, "event_id", [
-        _flag(~b.stage.isin("present", "click", "add_cart") | b.stage.isNull(),
-              "stage is not present, click or add_cart"),
-        _flag(b.received_at < b.event_time, "received_at is before event_time"),
-    ]))
-
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+    """table_name, row_id and rule of every source row that breaks a code or link rule, once per rule."""
+    is_in = lambda column, *codes: F.col(column).isin(*codes)
+    items = _linked(src.order_item, "order_id", src.sales_order, "order_id").withColumnRenamed("found", "order_found")
+    items = _linked(items, "commodity_id", src.commodity, "id")
+    return reduce(DataFrame.unionByName, [
+        _broken("member", src.member, "id", bad_sex=_unless(is_in("sex", "1", "2", "-1")),
+                bad_channel=_unless(is_in("member_channel", 1, 2, 3, 4, 5))),
+        _broken("sales_order", src.sales_order, "order_id", bad_status=_unless(is_in("order_status", 1, 2, 3)),
+                bad_pay=_unless(F.col("pay_price") >= 0), no_member=F.col("member_id").isNull()),
+        _broken("order_item", items, "id", no_order=F.col("order_found").isNull(), bad_goods=F.col("found").isNull()),
+        _broken("coupon_claim", _linked(src.coupon_claim, "coupon_id", src.coupon, "id"), "id",
+                bad_coupon=F.col("found").isNull(), bad_channel=_unless(is_in("coupon_channel", 1, 2))),
+        _broken("delivery", src.delivery, "id", time_order=F.col("arrive_time") < F.col("pick_time")),
+        _broken("feedback", src.feedback, "id", bad_type=_unless(is_in("feedback_type", 1, 2, 3, 4))),
+    ])
+
+
+BROKEN_RULES_SQL = """
+SELECT 'member' AS table_name, id AS row_id, 'bad_sex' AS rule FROM member WHERE sex IS NULL OR sex NOT IN ('1', '2', '-1')
+UNION ALL SELECT 'member', id, 'bad_channel' FROM member WHERE member_channel IS NULL OR member_channel NOT BETWEEN 1 AND 5
+UNION ALL SELECT 'sales_order', order_id, 'bad_status' FROM sales_order WHERE order_status IS NULL OR order_status NOT IN (1, 2, 3)
+UNION ALL SELECT 'sales_order', order_id, 'bad_pay' FROM sales_order WHERE pay_price IS NULL OR pay_price < 0
+UNION ALL SELECT 'sales_order', order_id, 'no_member' FROM sales_order WHERE member_id IS NULL
+UNION ALL SELECT 'order_item', id, 'no_order' FROM order_item i
+  WHERE NOT EXISTS (SELECT 1 FROM sales_order o WHERE o.order_id = i.order_id)
+UNION ALL SELECT 'order_item', id, 'bad_goods' FROM order_item i
+  WHERE NOT EXISTS (SELECT 1 FROM commodity c WHERE c.id = i.commodity_id)
+UNION ALL SELECT 'coupon_claim', id, 'bad_coupon' FROM coupon_claim i
+  WHERE NOT EXISTS (SELECT 1 FROM coupon c WHERE c.id = i.coupon_id)
+UNION ALL SELECT 'coupon_claim', id, 'bad_channel' FROM coupon_claim WHERE coupon_channel IS NULL OR coupon_channel NOT IN (1, 2)
+UNION ALL SELECT 'delivery', id, 'time_order' FROM delivery WHERE arrive_time < pick_time
+UNION ALL SELECT 'feedback', id, 'bad_type' FROM feedback WHERE feedback_type IS NULL OR feedback_type NOT BETWEEN 1 AND 4
+"""

@@ -54,7 +54,7 @@ def export_audience(spark: SparkSession, source_dir: str,
 
 def batch_audiences(spark: SparkSession, source_dir: str, requests: dict | None = None) -> DataFrame:
     """Store the audiences of many campaigns from one profile scan; returns the stored rows."""
-    stored, _ = profiles.campaign_audiences(spark, source_dir, requests or DEFAULT_CAMPAIGNS)
+    stored, _ = profiles.campaign_audiences(spark, source_dir, DEFAULT_CAMPAIGNS if requests is None else requests)
     return stored
 
 

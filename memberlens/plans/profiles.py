@@ -9,6 +9,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.functions.dates import moment
 from memberlens.operators import audience, quality, tagging
 from memberlens.operators.profile import build_member_profile
 from memberlens.plans.storage import VersionedTable
@@ -58,7 +59,7 @@ def known_by(sources: Sources, end: dt.date) -> dict[str, DataFrame]:
     pick_time; rows with NULL times are left out. Coupons and feedback have no
     time and are used whole.
     """
-    bound = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    bound = moment(end)
     inputs = sources.profile_inputs()
     for name in ("member", "sales_order", "order_item", "coupon_claim"):
         inputs[name] = inputs[name].where(F.col("create_time") < bound)
@@ -128,7 +129,7 @@ def campaign_audiences(spark: SparkSession, source_dir: str, requests: dict[str,
     rows, errors = audience.campaign_audiences(profile, requests)
     table = VersionedTable(spark, table_path(spark, "campaign_audiences"))
     table.commit(rows, partition_by=["campaign"], meta={"rejected": errors})
-    stored = table.read().select("campaign", "member_id", "phone")
+    stored = table.read("member_id bigint, phone string, campaign string").select("campaign", "member_id", "phone")
     rejected = spark.createDataFrame(sorted(errors.items()), "campaign string, error string")
     return stored, rejected
 

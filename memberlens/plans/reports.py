@@ -179,8 +179,9 @@ def approx_distinct_searchers(spark: SparkSession, source_dir: str) -> DataFrame
     return search.approx_distinct_searchers(parsed_search_log(spark, source_dir))
 
 
-def trending_queries(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
-    return search.trending_queries(parsed_search_log(spark, source_dir), as_of, k)
+def trending_queries(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, min_lines: int = 20,
+                     k: int = 20) -> DataFrame:
+    return search.trending_queries(parsed_search_log(spark, source_dir), as_of, min_lines, k)
 
 
 def member_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current() is not None
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         record = self.current()
         if record is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
@@ -97,7 +97,7 @@ class VersionedTable:
         version_dir = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
         write(f"{self.path}/{version_dir}")
         fs, jvm = self._fs()
-        for _ in range(100):
+        while True:
             record = {"version": number, "version_dir": version_dir, **(meta or {})}
             marker = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_MARKER}{number:08d}")
             try:
@@ -114,4 +114,3 @@ class VersionedTable:
             finally:
                 out.close()
             return record
-        raise RuntimeError(f"could not commit a version under {self.path}")

@@ -45,4 +45,4 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     bad = validation.quarantine(Sources(spark, source_dir))
     table = VersionedTable(spark, table_path(spark, "quarantine"))
     table.commit(bad, partition_by=["table_name"])
-    return table.read().select("table_name", "row_key", "reasons", "row")
+    return table.read().select("table_name", "row_id", "rule")

@@ -8,6 +8,8 @@ that table's previous version in place and a rerun replaces, never appends.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,17 +61,18 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
     return spark.read.jdbc(url, table, properties=properties)
 
 
-def import_snapshot(spark: SparkSession, sources: dict[str, DataFrame], warehouse: str | None = None) -> DataFrame:
+def import_snapshot(spark: SparkSession, sources: dict[str, DataFrame | Callable[[], DataFrame]],
+                    warehouse: str | None = None) -> DataFrame:
     """Copy every source table to the warehouse table of the same name.
 
-    Returns (table_name, rows_copied); a table whose copy fails keeps its
-    previous version and reports NULL rows.
+    A source may be a function that opens it. Returns (table_name, rows_copied); a
+    table that can't be opened or copied keeps its previous version and reports NULL rows.
     """
     results = []
-    for name, df in sorted(sources.items()):
+    for name, source in sorted(sources.items()):
         target = VersionedTable(spark, f"{warehouse.rstrip('/')}/{name}" if warehouse else table_path(spark, name))
         try:
-            target.commit(df)
+            target.commit(source() if callable(source) else source)
             results.append((name.lower(), target.read().count()))
         except Exception:
             logging.getLogger(__name__).exception("copy of %s failed; its previous version stays", name)
@@ -79,7 +82,7 @@ def import_snapshot(spark: SparkSession, sources: dict[str, DataFrame], warehous
 
 def import_source_folder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Import every table of the shop database found in ``source_dir``, with declared schemas."""
-    sources = {name: read_source(spark, source_dir, name) for name in SOURCE_TABLES}
+    sources = {name: partial(read_source, spark, source_dir, name) for name in SOURCE_TABLES}
     return import_snapshot(spark, sources, table_path(spark, "warehouse"))
 
 

@@ -37,7 +37,7 @@ def test_merge_is_idempotent_and_newest_wins(spark):
                                   "k bigint, v string, u timestamp_ntz")
     t = fresh(spark, "orders")
     t.commit(stored)
-    once = merges.merge_into_table(spark, t.path, batch, "k", "u", cutoff="2026-11-01")
+    once = merges.merge_into_table(spark, t.path, batch, "k", "u")
     want = {1: "a2", 2: "b", 3: "c2", 4: "d"}
     assert {r.k: r.v for r in once.collect()} == want and once.count() == 4
     twice = merges.merge_into_table(spark, t.path, batch, "k", "u")

@@ -1,34 +1,16 @@
-"""Quarantine reasons agree with direct counts of each rule; the command line writes results."""
+"""Every broken rule is quarantined; the command line writes results."""
 
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from memberlens.__main__ import main
-from memberlens.operators.validation import quarantine
-from memberlens.sources.tables import Sources
-
-
-def test_quarantine_reasons_match_direct_counts(spark, odd):
-    src = Sources(spark, odd)
-    bad = quarantine(src).cache()
+from memberlens.operators.validation import BROKEN_RULES_SQL
+from memberlens.plans.warehouse import validate_sources
+from tests.oracle import assert_same
 
-    def with_reason(table, reason):
-        return bad.where((F.col("table_name") == table) & F.array_contains("reasons", reason)).count()
 
-    m, o, f = src.member, src.sales_order, src.feedback
-    assert with_reason("member", "sex is not 1, 2 or -1") == m.where(
-        ~F.coalesce(F.col("sex").isin("1", "2", "-1"), F.lit(False))).count()
-    assert with_reason("sales_order", "pay_price is negative") == o.where(F.col("pay_price") < 0).count()
-    unknown = o.where(F.col("member_id").isNotNull()).join(
-        m.select(F.col("id").alias("member_id")), "member_id", "left_anti").count()
-    assert with_reason("sales_order", "member_id names no member") == unknown
-    assert with_reason("feedback", "feedback_type is not 1 to 4") == f.where(
-        ~F.coalesce(F.col("feedback_type").between(1, 4), F.lit(False))).count()
-    assert bad.where(F.size("reasons") == 0).count() == 0
-    keyed = bad.where(F.col("table_name") != "behavior")
-    assert keyed.groupBy("table_name", "row_key").count().where("count > 1").count() == 0
+def test_quarantine_has_a_row_per_broken_rule(spark, odd):
+    assert_same(validate_sources(spark, odd), odd, BROKEN_RULES_SQL)
 
 
 def test_command_line_writes_a_new_folder(spark, sf001):
