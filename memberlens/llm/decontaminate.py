@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm.tables import broadcast_if_small, let, read_table, row_key, stored
+from memberlens.llm.tables import broadcast_if_small, free_name, let, read_table, row_key, stored
 
 WINDOW_WORDS = 5
 MIN_COVERAGE = 0.8
@@ -107,8 +107,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_coverage: float = MIN_COVE
 
 def drop_leaked_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item."""
-    leaked = stored(find_leaks(docs, items).select(F.col("row").alias("_row")).distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaked), row_key() == F.col("_row"), "left_anti")
+    row = free_name(docs, "leaked_row")
+    leaked = stored(find_leaks(docs, items).select(F.col("row").alias(row)).distinct(), "leaks")
+    return docs.join(broadcast_if_small(leaked), row_key() == F.col(row), "left_anti")
 
 
 def leaked_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm.components import connected_components
-from memberlens.llm.tables import read_table, row_key, stored
+from memberlens.llm.tables import free_name, read_table, row_key, stored
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -170,8 +170,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     """``docs`` with one row left of each group of near duplicates, that of the smallest doc_id."""
     found = near_duplicates(docs, shingle_words, radius)
     keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("row") == F.col("keeper_row")))
-    keep = keep.select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
-    return (docs.join(keep, (row_key() == F.col("_row")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+    kept_id, kept_row = free_name(docs, "kept_id"), free_name(docs, "kept_row")
+    keep = keep.select(F.col("doc_id").alias(kept_id), F.col("row").alias(kept_row)).distinct()
+    return (docs.join(keep, (row_key() == F.col(kept_row)) & F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
             .dropDuplicates(["doc_id", "text"]))
 
 
