@@ -110,20 +110,24 @@ def groups_in(members: Column) -> Column:
 
 
 def near_line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(node, root): of the ``lines`` of ``docs``, the distinct lines that have a near partner, and the smallest hash of their group."""
-    partners = stored(lines_with_partners(stored(line_prints(docs), "line-prints")), "line-partners")
-    strings = word_strings(docs, lines, partners.select("line").distinct())
-    parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
-    split = partners.join(strings, "line").withColumn("parts", parts).withColumn(
+    """(node, root): of the ``lines`` of ``docs``, the distinct ones that have a near partner, and the smallest hash of their group."""
+    placed = lines_with_partners(stored(line_prints(docs), "line-prints"))
+    split = placed.withColumn("parts", F.ceil(F.col("n") / PART_ROWS).cast("int")).withColumn(
         "part", F.pmod(F.xxhash64("line", F.lit("part")), F.col("parts")).cast("int"))
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
-    cells = split.withColumn("other", F.explode(others)).groupBy(
-        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
+    cells = split.withColumn("other", F.explode(others)).select("line", "print", F.xxhash64(
+        "bucket", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
+    # The words are looked up only for lines whose fingerprint is near another one in the cell.
+    near = lambda members: F.filter(members, lambda m: F.exists(members, lambda o: (o["line"] != m["line"]) & (
+        F.bit_count(o["print"].bitwiseXOR(m["print"])) <= RADIUS)))
+    compared = cells.groupBy("cell").agg(F.collect_list(F.struct("line", "print")).alias("members"))
+    candidates = stored(compared.select("cell", F.explode(near(F.col("members"))).alias("m")).select("cell", "m.*"), "near-prints")
+    strings = word_strings(docs, lines, candidates.select("line").distinct())
+    worded = candidates.join(strings, "line").groupBy("cell").agg(
         F.collect_list(F.struct("line", "print", "words")).alias("members"))
-    groups = cells.select(F.explode(groups_in(F.col("members"))).alias("g")).where(F.size("g") > 1)
-    links = groups.select(F.explode("g.line").alias("a"), F.array_min("g.line").alias("b"))
-    return connected_components(links)
+    groups = worded.select(F.explode(groups_in(F.col("members"))).alias("g")).where(F.size("g") > 1)
+    return connected_components(groups.select(F.explode("g.line").alias("a"), F.array_min("g.line").alias("b")))
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -146,9 +150,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Missing and empty texts go as well. Rows equal in id and text are one document and keep the same lines.
     """
-    repeated = stored(repeated_places(docs).select(F.col("row").alias("_row"), "places"), "repeated-places")
-    places, lines = free_name(docs, "places"), F.split("text", "\n", -1)
-    marked = docs.join(repeated.withColumnRenamed("places", places), row_key() == F.col("_row"), "left")
+    row, places, lines = free_name(docs, "repeated_row"), free_name(docs, "places"), F.split("text", "\n", -1)
+    repeated = stored(repeated_places(docs).select(F.col("row").alias(row), F.col("places").alias(places)), "repeated-places")
+    marked = docs.join(repeated, row_key() == F.col(row), "left")
     text = F.when(F.col(places).isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(F.col(places), i)), "\n"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
