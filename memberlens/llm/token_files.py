@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from memberlens.llm.pieces import PieceMemo
-from memberlens.llm.tables import read_table
+from memberlens.llm.tables import broadcast_if_small, read_table
 from memberlens.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -193,7 +193,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", before.alias("before"))
     found = files.mapInArrow(documents, "doc_id long, part int, start long, n_tokens long, packed binary")
-    return found.join(parts, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "packed")
+    return found.join(broadcast_if_small(parts), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "packed")
 
 
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
