@@ -25,6 +25,9 @@ MIN_WORDS = 5
 RADIUS = 3
 MIN_SIMILARITY = 0.8
 PART_ROWS = 200
+#: Fingerprints are cut into five blocks of bits (masks, as signed numbers) and compared by pairs of blocks.
+BLOCKS = [(1 << 13) - 1, (1 << 26) - (1 << 13), (1 << 39) - (1 << 26), (1 << 52) - (1 << 39), -(1 << 52)]
+PAIRS = list(combinations(range(5), 2))
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\xA0\xAB\xBB]+"
 MEMBERS = "array<struct<line: bigint, print: bigint, words: string>>"
 
@@ -34,51 +37,45 @@ def normal_words(line: Column) -> Column:
 
 
 def long_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, row, place, ``line`` (hash of the normal form) and ``words`` of every line that is long enough."""
-    described = lambda text, i: let(normal_words(text), lambda w: F.struct(
-        i.alias("place"), F.when(F.size(w) >= MIN_WORDS, F.xxhash64(w)).alias("line"), w.alias("words")))
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), described)
-    keyed = docs.select("doc_id", row_key().alias("row"), "text")
-    return keyed.select("doc_id", "row", F.explode(lines).alias("l")).select("doc_id", "row", "l.*").where("line is not null")
+    """doc_id, row, place, ``line`` (hash of the normal form) and ``print`` (SimHash over words) of lines that are long enough.
 
-
-def line_prints(docs: DataFrame) -> DataFrame:
-    """line, print: the SimHash of each distinct line over its words.
-
-    Bits are counted in packed sums: first eight bits to a number, over at most 127 words of a line, then
-    two bits to a number. A line that repeats counts its words that many times over, which changes no
-    majority.
+    One pass over the words serves both hashes, with two counts of 32 bits packed in a number. Repeated
+    rows add up to a multiple of one row's counts.
     """
-    words = long_lines(docs).select("line", "row", "place", F.posexplode_outer("words").alias("i", "word"))
-    hashes = words.select("line", "row", "place", F.expr("i div 127").alias("piece"), F.xxhash64("word").alias("h"))
-    bytes_of = lambda k: F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(0x0101010101010101)))
-    pieces = hashes.groupBy("line", "row", "place", "piece").agg(
-        F.count(F.lit(1)).alias("n"), *[bytes_of(k).alias(f"b{k}") for k in range(8)])
-    halves = F.lit((255 << 32) + 255)
-    sums = [F.sum(F.shiftrightunsigned(f"b{k % 8}", k // 8 * 8).bitwiseAND(halves)).alias(f"s{k}") for k in range(32)]
-    counted = pieces.groupBy("line").agg(F.sum("n").alias("n"), *sums)
+    lines = docs.select("doc_id", row_key().alias("row"), F.posexplode(F.split("text", "\n", -1)).alias("place", "l"))
+    words = lines.select("doc_id", "row", "place", F.posexplode(normal_words(F.col("l"))).alias("i", "word"))
+    hashes = words.select("doc_id", "row", "place", "i", F.xxhash64("i", "word").alias("placed"), F.xxhash64("word").alias("h"))
+    low = F.lit((1 << 32) - 1)
+    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"s{k}") for k in range(32)]
+    counted = hashes.groupBy("doc_id", "row", "place").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("i") == 0).alias("rows"), F.sum(F.col("placed").bitwiseAND(low)).alias("p0"),
+        F.sum(F.shiftrightunsigned("placed", 32)).alias("p1"), *sums)
     majority = lambda count: (count * 2 > F.col("n")).cast("long")
-    bits = [F.shiftleft(majority(F.shiftrightunsigned(f"s{k}", 32)), k + 32) + F.shiftleft(
-        majority(F.col(f"s{k}").bitwiseAND(F.lit((1 << 32) - 1))), k) for k in range(32)]
-    return counted.select("line", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("print"))
+    bits = [F.shiftleft(majority(F.shiftrightunsigned(f"s{k}", 32)), k + 32).bitwiseOR(F.shiftleft(
+        majority(F.col(f"s{k}").bitwiseAND(low)), k)) for k in range(32)]
+    return counted.where(F.col("n") >= F.col("rows") * MIN_WORDS).select(
+        "doc_id", "row", "place", F.expr("xxhash64(p0 div rows, p1 div rows)").alias("line"), reduce(lambda a, b: a.bitwiseOR(b), bits).alias("print"))
 
 
 def buckets_of(value: Column) -> Column:
-    """One key per pair of five blocks of bits; values within three bits of each other share one at least."""
-    edges = [0, 13, 26, 39, 52, 64]
-    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
-    return F.array(*[F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(signed(a | b))))
-                     for i, (a, b) in enumerate(combinations(blocks, 2))])
+    """One key per pair of blocks; values within three bits of each other share one at least."""
+    return F.array(*[F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(BLOCKS[p] | BLOCKS[q]))) for i, (p, q) in enumerate(PAIRS)])
+
+
+def near_prints(a: Column, b: Column, pair: Column) -> Column:
+    """Whether two fingerprints are near and ``pair`` is the first pair of blocks they share, so that they are compared once."""
+    differing = a.bitwiseXOR(b)
+    earlier = F.array(*[F.array(*[F.lit(BLOCKS[r]) for r in range(q) if r != p]).cast("array<bigint>") for p, q in PAIRS])
+    return (F.bit_count(differing) <= RADIUS) & F.forall(F.get(earlier, pair), lambda block: differing.bitwiseAND(block) != 0)
 
 
 def lines_with_partners(prints: DataFrame) -> DataFrame:
     """The rows of ``prints`` that share a bucket with a line that may be near, and those buckets' sizes."""
-    placed = prints.select("line", "print", F.explode(buckets_of(F.col("print"))).alias("bucket"))
+    placed = prints.select("line", "print", F.posexplode(buckets_of(F.col("print"))).alias("pair", "bucket"))
     differing = F.bit_count(F.bit_or("print").bitwiseXOR(F.bit_and("print")))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), differing.alias("differing")).where(
         (F.col("n") > 2) | (F.col("n") == 2) & (F.col("differing") <= RADIUS))
-    return placed.join(shared.select("bucket", "n"), "bucket")
+    return placed.join(broadcast_if_small(stored(shared.select("bucket", "n"), "shared-buckets")), "bucket")
 
 
 def word_strings(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -93,12 +90,13 @@ def word_strings(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFr
     return texts.select(F.explode(strings).alias("s")).select("s.*").dropDuplicates(["line"])
 
 
-def groups_in(members: Column) -> Column:
+def groups_in(members: Column, pair: Column) -> Column:
     """The connected groups among a cell's members, as an array of arrays."""
     def near(a: Column, b: Column) -> Column:
         longer = F.greatest(F.length(a["words"]), F.length(b["words"]))
-        edits = F.levenshtein(a["words"], b["words"])
-        return (F.bit_count(a["print"].bitwiseXOR(b["print"])) <= RADIUS) & (edits <= longer * (1 - MIN_SIMILARITY))
+        most = F.floor(F.round(longer * (1 - MIN_SIMILARITY), 6)).cast("int")
+        # Beyond the given number of edits, the count is given up and is -1.
+        return near_prints(a["print"], b["print"], pair) & (F.call_function("levenshtein", a["words"], b["words"], most) >= 0)
 
     def placed(groups: Column, new: Column) -> Column:
         judged = F.transform(groups, lambda g: F.struct(F.exists(g, lambda m: near(m, new)).alias("hit"), g.alias("g")))
@@ -109,33 +107,33 @@ def groups_in(members: Column) -> Column:
     return F.aggregate(members, F.array().cast(f"array<{MEMBERS}>"), placed)
 
 
-def near_line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(node, root): of the ``lines`` of ``docs``, the distinct ones that have a near partner, and the smallest hash of their group."""
-    placed = lines_with_partners(stored(line_prints(docs), "line-prints"))
+def near_line_groups(docs: DataFrame, lines: DataFrame, prints: DataFrame) -> DataFrame:
+    """(node, root): of the ``lines`` of ``docs`` and their distinct ``prints``, those that have a near partner, and the smallest hash of their group."""
+    placed = lines_with_partners(prints)
     split = placed.withColumn("parts", F.ceil(F.col("n") / PART_ROWS).cast("int")).withColumn(
         "part", F.pmod(F.xxhash64("line", F.lit("part")), F.col("parts")).cast("int"))
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
-    cells = split.withColumn("other", F.explode(others)).select("line", "print", F.xxhash64(
+    cells = split.withColumn("other", F.explode(others)).select("line", "print", "pair", F.xxhash64(
         "bucket", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
     # The words are looked up only for lines whose fingerprint is near another one in the cell.
-    near = lambda members: F.filter(members, lambda m: F.exists(members, lambda o: (o["line"] != m["line"]) & (
-        F.bit_count(o["print"].bitwiseXOR(m["print"])) <= RADIUS)))
-    compared = cells.groupBy("cell").agg(F.collect_list(F.struct("line", "print")).alias("members"))
-    candidates = stored(compared.select("cell", F.explode(near(F.col("members"))).alias("m")).select("cell", "m.*"), "near-prints")
+    near = lambda members: F.filter(members, lambda m: F.exists(members, lambda o: (o["line"] != m["line"]) & near_prints(
+        o["print"], m["print"], F.col("pair"))))
+    compared = cells.groupBy("cell", "pair").agg(F.collect_list(F.struct("line", "print")).alias("members"))
+    candidates = stored(compared.select("cell", "pair", F.explode(near(F.col("members"))).alias("m")).select("cell", "pair", "m.*"), "near-prints")
     strings = word_strings(docs, lines, candidates.select("line").distinct())
-    worded = candidates.join(strings, "line").groupBy("cell").agg(
+    worded = candidates.join(strings, "line").groupBy("cell", "pair").agg(
         F.collect_list(F.struct("line", "print", "words")).alias("members"))
-    groups = worded.select(F.explode(groups_in(F.col("members"))).alias("g")).where(F.size("g") > 1)
+    groups = worded.select(F.explode(groups_in(F.col("members"), F.col("pair"))).alias("g")).where(F.size("g") > 1)
     return connected_components(groups.select(F.explode("g.line").alias("a"), F.array_min("g.line").alias("b")))
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
     """doc_id, row and ``places`` (line numbers from 0) of the lines that repeat an earlier occurrence."""
-    lines = stored(long_lines(docs).drop("words"), "lines")
+    lines = stored(long_lines(docs), "lines")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "place")).alias("first")
-    counted = lines.groupBy("line").agg(first, F.count(F.lit(1)).alias("n"))
-    groups = near_line_groups(docs, lines).withColumnRenamed("node", "line")
+    counted = stored(lines.groupBy("line").agg(first, F.count(F.lit(1)).alias("n"), F.min("print").alias("print")), "distinct-lines")
+    groups = near_line_groups(docs, lines, counted.select("line", "print")).withColumnRenamed("node", "line")
     rooted = stored(counted.join(groups, "line", "left").where("n > 1 or root is not null").select(
         "line", "first", F.coalesce("root", "line").alias("root")), "repeated-lines")
     keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))

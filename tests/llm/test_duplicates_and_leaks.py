@@ -64,11 +64,18 @@ def test_first_occurrence_of_equal_and_nearly_equal_lines_stays(spark):
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert kept == {1: f"{a}\n{b}", 2: f"{c}\nAmen.", 4: "Amen."}
     pair = spark.createDataFrame([(1, a), (2, near)], "doc_id bigint, text string")
-    prints = [r.print for r in line_dedup.line_prints(pair).collect()]
+    prints = [r.print for r in line_dedup.long_lines(pair).collect()]
     close = ((prints[0] ^ prints[1]) & (1 << 64) - 1).bit_count() <= line_dedup.RADIUS
     assert line_dedup.repeated_places(pair).count() == close
 
 
+def test_repeated_rows_count_their_lines_once(spark):
+    rows = [(1, "One two three.\nFour words stand here.\nThis line has six words, no more")] * 2
+    lines = line_dedup.long_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    once = line_dedup.long_lines(spark.createDataFrame([(2, "this line has six words no more")], "doc_id bigint, text string")).first()
+    assert [(r.place, r.line, r.print) for r in lines] == [(2, once.line, once.print)]
+
+
 def test_leaks_are_found_with_other_names_and_numbers(spark):
     question = ("The gardener counted 12 pears while Tom carried 7 kg of sand, and later Tom sold the pears to a "
                 "neighbour for a very small sum of money")
