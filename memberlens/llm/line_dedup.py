@@ -39,17 +39,23 @@ def normal_words(line: Column) -> Column:
 def long_lines(docs: DataFrame) -> DataFrame:
     """doc_id, row, place, ``line`` (hash of the normal form) and ``print`` (SimHash over words) of lines that are long enough.
 
-    One pass over the words serves both hashes, with two counts of 32 bits packed in a number. Repeated
-    rows add up to a multiple of one row's counts.
+    One pass over the words serves both hashes. Bits are counted in packed sums: first eight bits to a
+    number, over at most 127 words of a line, then two bits to a number. Repeated rows are counted apart
+    at first (``copy``) and then add up to a multiple of one row's counts.
     """
-    lines = docs.select("doc_id", row_key().alias("row"), F.posexplode(F.split("text", "\n", -1)).alias("place", "l"))
-    words = lines.select("doc_id", "row", "place", F.posexplode(normal_words(F.col("l"))).alias("i", "word"))
-    hashes = words.select("doc_id", "row", "place", "i", F.xxhash64("i", "word").alias("placed"), F.xxhash64("word").alias("h"))
-    low = F.lit((1 << 32) - 1)
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"s{k}") for k in range(32)]
-    counted = hashes.groupBy("doc_id", "row", "place").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("i") == 0).alias("rows"), F.sum(F.col("placed").bitwiseAND(low)).alias("p0"),
-        F.sum(F.shiftrightunsigned("placed", 32)).alias("p1"), *sums)
+    texts = docs.select("doc_id", row_key().alias("row"), F.monotonically_increasing_id().alias("copy"), "text")
+    lines = texts.select("doc_id", "row", "copy", F.posexplode(F.split("text", "\n", -1)).alias("place", "l"))
+    words = lines.select("doc_id", "row", "copy", "place", F.posexplode(normal_words(F.col("l"))).alias("i", "word"))
+    hashes = words.select("doc_id", "row", "place", "copy", "i", F.xxhash64("i", "word").alias("placed"), F.xxhash64("word").alias("h"))
+    low, halves = F.lit((1 << 32) - 1), F.lit((255 << 32) + 255)
+    bytes_of = lambda k: F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(0x0101010101010101)))
+    pieces = hashes.groupBy("doc_id", "row", "place", "copy", F.expr("i div 127").alias("piece")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("placed").bitwiseAND(low)).alias("p0"),
+        F.sum(F.shiftrightunsigned("placed", 32)).alias("p1"), *[bytes_of(k).alias(f"b{k}") for k in range(8)])
+    sums = [F.sum(F.shiftrightunsigned(f"b{k % 8}", k // 8 * 8).bitwiseAND(halves)).alias(f"s{k}") for k in range(32)]
+    # Dealt out before the sums widen, so that narrow rows are moved.
+    counted = pieces.repartition("row").groupBy("doc_id", "row", "place").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("piece") == 0).alias("rows"), F.sum("p0").alias("p0"), F.sum("p1").alias("p1"), *sums)
     majority = lambda count: (count * 2 > F.col("n")).cast("long")
     bits = [F.shiftleft(majority(F.shiftrightunsigned(f"s{k}", 32)), k + 32).bitwiseOR(F.shiftleft(
         majority(F.col(f"s{k}").bitwiseAND(low)), k)) for k in range(32)]
