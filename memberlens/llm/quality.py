@@ -117,7 +117,8 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     Rows are judged one by one: repeated rows are all kept or all dropped, and rows without text go.
     """
     q = free_name(docs, "quality")
-    judged = docs.withColumn(q, quality_measures(F.col("text"))).where(F.col(q)["kept"])
+    # As a generator's output, the measures are computed once, not again for the filter and each column.
+    judged = docs.select("*", F.explode(F.array(quality_measures(F.col("text")))).alias(q)).where(F.col(q)["kept"])
     changed = {"text": F.col(q)["clean_text"], "n_chars": F.length(F.col(q)["clean_text"]).cast("long")}
     return judged.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
 
