@@ -1,18 +1,17 @@
 """Line deduplication across a collection: of lines that are equal or nearly so, one occurrence stays.
 
 Lines are compared in normal form: lower-case words without punctuation. Equal lines are found by hash.
-For nearly equal ones, each distinct line gets a SimHash over its words; lines whose fingerprints may
-differ in few bits share two of five blocks of bits and meet in a bucket (pigeonhole). Only lines that
-have such a partner are compared by edit similarity, on a string with one character per word. Buckets
-are cut into cells of bounded size in which every two parts meet, and a cell yields connected groups, not
-pairs; groups of all cells are then connected with each other. The first occurrence by document stays.
+Nearly equal ones are those whose edit similarity, counted in words, is high enough. An edit changes two
+pairs of neighbouring words at most, so two such lines have most of their pairs in common, and one at least
+among the rarest few of each (prefix filter). Lines meet in a bucket for each of their rarest pairs, which
+misses none. Buckets are cut into cells of bounded size in which every two parts meet, and a cell yields
+connected groups, not pairs; groups of all cells are then connected with each other. The first occurrence
+by document stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-from operator import add
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +21,14 @@ from memberlens.llm.tables import broadcast_if_small, free_name, let, read_table
 
 #: Shorter lines are left alone: headings and formulas repeat without being copies.
 MIN_WORDS = 5
-RADIUS = 3
-MIN_SIMILARITY = 0.8
+#: One line may be turned into the other by edits of one word in so many.
+WORDS_PER_EDIT = 5
 PART_ROWS = 200
-#: Fingerprints are cut into five blocks of bits (masks, as signed numbers) and compared by pairs of blocks.
-BLOCKS = [(1 << 13) - 1, (1 << 26) - (1 << 13), (1 << 39) - (1 << 26), (1 << 52) - (1 << 39), -(1 << 52)]
-PAIRS = list(combinations(range(5), 2))
+#: Words are told apart by numbers below this, which also fit the range of characters from FIRST_CHARACTER.
+CODES = 20_000
+FIRST_CHARACTER = 0x4E00
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\xA0\xAB\xBB]+"
-MEMBERS = "array<struct<line: bigint, print: bigint, words: string>>"
+MEMBERS = "array<struct<line: bigint, words: string>>"
 
 
 def normal_words(line: Column) -> Column:
@@ -37,72 +36,46 @@ def normal_words(line: Column) -> Column:
 
 
 def long_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, row, place, ``line`` (hash of the normal form) and ``print`` (SimHash over words) of lines that are long enough.
+    """doc_id, row, place, ``line`` (hash of the normal form) and ``print`` (a number per word) of lines that are long enough.
 
-    One pass over the words serves both hashes. Bits are counted in packed sums: first eight bits to a
-    number, over at most 127 words of a line, then two bits to a number. Repeated rows are counted apart
-    at first (``copy``) and then add up to a multiple of one row's counts.
+    Lines of repeated rows are listed once.
     """
-    texts = docs.select("doc_id", row_key().alias("row"), F.monotonically_increasing_id().alias("copy"), "text")
-    lines = texts.select("doc_id", "row", "copy", F.posexplode(F.split("text", "\n", -1)).alias("place", "l"))
-    words = lines.select("doc_id", "row", "copy", "place", F.posexplode(normal_words(F.col("l"))).alias("i", "word"))
-    hashes = words.select("doc_id", "row", "place", "copy", "i", F.xxhash64("i", "word").alias("placed"), F.xxhash64("word").alias("h"))
-    low, halves = F.lit((1 << 32) - 1), F.lit((255 << 32) + 255)
-    bytes_of = lambda k: F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(0x0101010101010101)))
-    pieces = hashes.groupBy("doc_id", "row", "place", "copy", F.expr("i div 127").alias("piece")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("placed").bitwiseAND(low)).alias("p0"),
-        F.sum(F.shiftrightunsigned("placed", 32)).alias("p1"), *[bytes_of(k).alias(f"b{k}") for k in range(8)])
-    sums = [F.sum(F.shiftrightunsigned(f"b{k % 8}", k // 8 * 8).bitwiseAND(halves)).alias(f"s{k}") for k in range(32)]
-    # Dealt out before the sums widen, so that narrow rows are moved.
-    counted = pieces.repartition("row").groupBy("doc_id", "row", "place").agg(
-        F.sum("n").alias("n"), F.count_if(F.col("piece") == 0).alias("rows"), F.sum("p0").alias("p0"), F.sum("p1").alias("p1"), *sums)
-    majority = lambda count: (count * 2 > F.col("n")).cast("long")
-    bits = [F.shiftleft(majority(F.shiftrightunsigned(f"s{k}", 32)), k + 32).bitwiseOR(F.shiftleft(
-        majority(F.col(f"s{k}").bitwiseAND(low)), k)) for k in range(32)]
-    return counted.where(F.col("n") >= F.col("rows") * MIN_WORDS).select(
-        "doc_id", "row", "place", F.expr("xxhash64(p0 div rows, p1 div rows)").alias("line"), reduce(lambda a, b: a.bitwiseOR(b), bits).alias("print"))
-
-
-def buckets_of(value: Column) -> Column:
-    """One key per pair of blocks; values within three bits of each other share one at least."""
-    return F.array(*[F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(BLOCKS[p] | BLOCKS[q]))) for i, (p, q) in enumerate(PAIRS)])
-
-
-def near_prints(a: Column, b: Column, pair: Column) -> Column:
-    """Whether two fingerprints are near and ``pair`` is the first pair of blocks they share, so that they are compared once."""
-    differing = a.bitwiseXOR(b)
-    earlier = F.array(*[F.array(*[F.lit(BLOCKS[r]) for r in range(q) if r != p]).cast("array<bigint>") for p, q in PAIRS])
-    return (F.bit_count(differing) <= RADIUS) & F.forall(F.get(earlier, pair), lambda block: differing.bitwiseAND(block) != 0)
-
-
-def lines_with_partners(prints: DataFrame) -> DataFrame:
-    """The rows of ``prints`` that share a bucket with a line that may be near, and those buckets' sizes."""
-    placed = prints.select("line", "print", F.posexplode(buckets_of(F.col("print"))).alias("pair", "bucket"))
-    differing = F.bit_count(F.bit_or("print").bitwiseXOR(F.bit_and("print")))
-    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), differing.alias("differing")).where(
-        (F.col("n") > 2) | (F.col("n") == 2) & (F.col("differing") <= RADIUS))
-    return placed.join(broadcast_if_small(stored(shared.select("bucket", "n"), "shared-buckets")), "bucket")
-
-
-def word_strings(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """line, words: the wanted lines as strings with one character per word, so that edits are counted in words."""
-    places = lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("row", "place")).alias("at"))
-    places = places.groupBy("at.row").agg(F.collect_list(F.struct("line", "at.place")).alias("places"))
-    code = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(20_000)) + 0x4E00)
-    as_string = lambda line: F.decode(F.unhex(F.array_join(F.transform(normal_words(line), code), "")), "UTF-16BE")
-    texts = docs.select(row_key().alias("row"), "text").join(broadcast_if_small(places), "row")
-    strings = let(F.split("text", "\n", -1), lambda lines: F.transform("places", lambda p: F.struct(
-        p["line"].alias("line"), as_string(F.get(lines, p["place"])).alias("words"))))
-    return texts.select(F.explode(strings).alias("s")).select("s.*").dropDuplicates(["line"])
-
-
-def groups_in(members: Column, pair: Column) -> Column:
+    code = lambda w: F.pmod(F.xxhash64(w), F.lit(CODES)).cast("int")
+    of_line = lambda l, i: let(normal_words(l), lambda words: F.struct(
+        i.alias("place"), F.xxhash64(words).alias("line"), F.transform(words, code).alias("print")))
+    lines = docs.select("doc_id", row_key().alias("row"), F.explode(F.transform(F.split("text", "\n", -1), of_line)).alias("l"))
+    return lines.where(F.size("l.print") >= MIN_WORDS).select("doc_id", "row", "l.*").distinct()
+
+
+def rarity_levels(prints: DataFrame) -> Column:
+    """An array with the frequency of each word number, on a logarithmic scale."""
+    counts = dict(prints.select(F.explode("print").alias("code")).groupBy("code").count().collect())
+    levels = ",".join(str(round(8 * math.log2(1 + counts.get(code, 0)))) for code in range(CODES))
+    return F.split(F.lit(levels), ",").cast("array<int>")
+
+
+def rare_pairs(words: Column, levels: Column) -> Column:
+    """The rarest pairs of neighbouring words, as many as it takes for any two near lines to share one.
+
+    Of the n - 1 pairs of the longer line, all but two per edit are in the other line too. The other line
+    may be shorter by a word and still be allowed the edits of the longer one, hence one pair more.
+    All lines must order pairs alike; that rare ones come first only keeps buckets small.
+    """
+    def number(i: Column) -> Column:
+        a, b = F.get(words, i), F.get(words, i + 1)
+        return (F.get(levels, a) + F.get(levels, b)).cast("long") * CODES**2 + a.cast("long") * CODES + b
+
+    n = F.size(words)
+    enough = F.floor(n / WORDS_PER_EDIT).cast("int") * 2 + 1 + (n % WORDS_PER_EDIT == WORDS_PER_EDIT - 1).cast("int")
+    return F.array_distinct(F.slice(F.sort_array(F.transform(F.sequence(F.lit(0), n - 2), number)), F.lit(1), enough))
+
+
+def groups_in(members: Column) -> Column:
     """The connected groups among a cell's members, as an array of arrays."""
     def near(a: Column, b: Column) -> Column:
-        longer = F.greatest(F.length(a["words"]), F.length(b["words"]))
-        most = F.floor(F.round(longer * (1 - MIN_SIMILARITY), 6)).cast("int")
+        most = F.floor(F.greatest(F.length(a["words"]), F.length(b["words"])) / WORDS_PER_EDIT).cast("int")
         # Beyond the given number of edits, the count is given up and is -1.
-        return near_prints(a["print"], b["print"], pair) & (F.call_function("levenshtein", a["words"], b["words"], most) >= 0)
+        return F.call_function("levenshtein", a["words"], b["words"], most) >= 0
 
     def placed(groups: Column, new: Column) -> Column:
         judged = F.transform(groups, lambda g: F.struct(F.exists(g, lambda m: near(m, new)).alias("hit"), g.alias("g")))
@@ -113,24 +86,26 @@ def groups_in(members: Column, pair: Column) -> Column:
     return F.aggregate(members, F.array().cast(f"array<{MEMBERS}>"), placed)
 
 
-def near_line_groups(docs: DataFrame, lines: DataFrame, prints: DataFrame) -> DataFrame:
-    """(node, root): of the ``lines`` of ``docs`` and their distinct ``prints``, those that have a near partner, and the smallest hash of their group."""
-    placed = lines_with_partners(prints)
-    split = placed.withColumn("parts", F.ceil(F.col("n") / PART_ROWS).cast("int")).withColumn(
+def near_line_groups(prints: DataFrame) -> DataFrame:
+    """(node, root): of the distinct lines in ``prints``, those that have a near partner, and the smallest hash of their group."""
+    keyed = prints.select("line", F.explode(rare_pairs(F.col("print"), rarity_levels(prints))).alias("bucket"))
+    shared = stored(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-buckets")
+    split = keyed.join(broadcast_if_small(shared), "bucket").withColumn(
+        "parts", F.ceil(F.col("n") / PART_ROWS).cast("int")).withColumn(
         "part", F.pmod(F.xxhash64("line", F.lit("part")), F.col("parts")).cast("int"))
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
-    cells = split.withColumn("other", F.explode(others)).select("line", "print", "pair", F.xxhash64(
+    cells = split.withColumn("other", F.explode(others)).select("line", F.xxhash64(
         "bucket", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
-    # The words are looked up only for lines whose fingerprint is near another one in the cell.
-    near = lambda members: F.filter(members, lambda m: F.exists(members, lambda o: (o["line"] != m["line"]) & near_prints(
-        o["print"], m["print"], F.col("pair"))))
-    compared = cells.groupBy("cell", "pair").agg(F.collect_list(F.struct("line", "print")).alias("members"))
-    candidates = stored(compared.select("cell", "pair", F.explode(near(F.col("members"))).alias("m")).select("cell", "pair", "m.*"), "near-prints")
-    strings = word_strings(docs, lines, candidates.select("line").distinct())
-    worded = candidates.join(strings, "line").groupBy("cell", "pair").agg(
-        F.collect_list(F.struct("line", "print", "words")).alias("members"))
-    groups = worded.select(F.explode(groups_in(F.col("members"), F.col("pair"))).alias("g")).where(F.size("g") > 1)
+    # Near lines share many buckets; cells with the same lines are compared once.
+    lines = cells.groupBy("cell").agg(F.array_sort(F.collect_set("line")).alias("lines")).where(F.size("lines") > 1)
+    placed = stored(lines.select("lines").distinct().select(
+        F.xxhash64("lines").alias("cell"), F.explode("lines").alias("line")), "line-cells")
+    # One character per word, so that edits are counted in words.
+    characters = F.array_join(F.transform("print", lambda c: F.hex(c + FIRST_CHARACTER)), "")
+    strings = prints.select("line", F.decode(F.unhex(characters), "UTF-16BE").alias("words"))
+    members = placed.join(strings, "line").groupBy("cell").agg(F.collect_list(F.struct("line", "words")).alias("members"))
+    groups = members.select(F.explode(groups_in(F.col("members"))).alias("g")).where(F.size("g") > 1)
     return connected_components(groups.select(F.explode("g.line").alias("a"), F.array_min("g.line").alias("b")))
 
 
@@ -138,8 +113,8 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     """doc_id, row and ``places`` (line numbers from 0) of the lines that repeat an earlier occurrence."""
     lines = stored(long_lines(docs), "lines")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "place")).alias("first")
-    counted = stored(lines.groupBy("line").agg(first, F.count(F.lit(1)).alias("n"), F.min("print").alias("print")), "distinct-lines")
-    groups = near_line_groups(docs, lines, counted.select("line", "print")).withColumnRenamed("node", "line")
+    counted = stored(lines.groupBy("line", "print").agg(first, F.count(F.lit(1)).alias("n")), "distinct-lines")
+    groups = near_line_groups(counted.select("line", "print")).withColumnRenamed("node", "line")
     rooted = stored(counted.join(groups, "line", "left").where("n > 1 or root is not null").select(
         "line", "first", F.coalesce("root", "line").alias("root")), "repeated-lines")
     keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))

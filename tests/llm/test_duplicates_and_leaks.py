@@ -64,9 +64,40 @@ def test_first_occurrence_of_equal_and_nearly_equal_lines_stays(spark):
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert kept == {1: f"{a}\n{b}", 2: f"{c}\nAmen.", 4: "Amen."}
     pair = spark.createDataFrame([(1, a), (2, near)], "doc_id bigint, text string")
-    prints = [r.print for r in line_dedup.long_lines(pair).collect()]
-    close = ((prints[0] ^ prints[1]) & (1 << 64) - 1).bit_count() <= line_dedup.RADIUS
-    assert line_dedup.repeated_places(pair).count() == close
+    assert line_dedup.repeated_places(pair).count() == 1
+
+
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_near_lines_are_those_of_high_edit_similarity(spark):
+    rng = random.Random(8)
+    common, lines = "the of and to in".split(), []
+    for n in [5, 6, 9, 10, 14, 15, 19, 24, 40] * 3:
+        line = [rng.choice(common) if rng.random() < 0.4 else f"w{rng.randrange(300)}" for _ in range(n)]
+        lines.append(line)
+        for edits in {1, n // 5, n // 5 + 1, (n + 1) // 5}:
+            changed = list(line)
+            for k in range(edits):  # spread evenly, which leaves the shortest runs of equal words
+                at = min(len(changed) - 1, (2 * k + 1) * n // (2 * edits))
+                changed[at:at + 1] = rng.choice([[], [f"x{rng.randrange(99)}"], [changed[at], "of"]])
+            lines.append(changed)
+    lines = [list(x) for x in dict.fromkeys(map(tuple, lines)) if len(x) >= line_dedup.MIN_WORDS]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if word_edits(a, b) <= 0.2 * max(len(a), len(b)) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    repeated = [i for i, g in enumerate(group) if g != i]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    assert len(repeated) > 40 and sorted(r.doc_id for r in line_dedup.repeated_places(docs).collect()) == repeated
 
 
 def test_repeated_rows_count_their_lines_once(spark):
