@@ -2,7 +2,8 @@
 
 Texts and items are brought to a template form: lower-case words in which numbers, names and units are
 typed placeholders. Hashes of five-word windows of the templates are joined, and a text is a candidate
-for an item if the windows they share cover most of the item's words. For candidates, the values behind
+for an item if the windows they share cover most of the item's words. Windows that are little more than
+placeholders, and items too short for a window, must agree in their values too. For candidates, the values behind
 the placeholders are compared: each value of the item must correspond to one and the same value wherever
 it stands in the text. So "Tom has 3 pens, Tom ..." matches "Ann has 7 pens, Ann ...", but not a text that
 merely has names and numbers in the same places.
@@ -18,11 +19,12 @@ from memberlens.llm.tables import broadcast_if_small, free_name, let, read_table
 WINDOW_WORDS = 5
 MIN_COVERAGE = 0.8
 MIN_CONSISTENT = 0.8
-#: Windows with fewer ordinary words say too little to be searched for.
+#: Windows with fewer ordinary words say too little without their values.
 MIN_PLAIN_WORDS = 2
 UNITS = "km|cm|mm|m|miles?|kg|g|mg|lbs?|l|ml|hours?|h|minutes?|min|seconds?|s|days?|weeks?|years?|dollars?|euros?|cents?|percent"
 UNIT, NUMBER, NAME = "\u0001", "\u0002", "\u0003"
-MARKERS = "[\u0001-\u0003]"
+#: Words below this start with a marker.
+PLAIN = "\u0004"
 #: Everything but letters, digits, signs of currency and the markers parts words.
 BREAKS = r"[\x00\x04-\x23\x26-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\u00A0\u2000-\u2027]+"
 
@@ -42,32 +44,50 @@ def template_words(text: Column, keep_values: bool = False) -> Column:
     return F.array_remove(F.split(F.lower(text), BREAKS), "")
 
 
-def window_hashes(words: Column) -> Column:
-    """The hash of every window of five words, by its place; none for shorter texts."""
-    places = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    return F.when(F.size(words) >= WINDOW_WORDS, F.transform(places, lambda i: F.xxhash64(
-        *[F.get(words, i + k) for k in range(WINDOW_WORDS)]))).otherwise(F.array().cast("array<bigint>"))
+def window_hashes(valued: Column) -> Column:
+    """The hash of every window of five words, by its place; none for shorter texts. ``valued`` has the words with values."""
+    def hashes(words: Column) -> Column:
+        def of_window(i: Column) -> Column:
+            value = [F.get(valued, i + k) < PLAIN for k in range(WINDOW_WORDS)]
+            n_values = sum((v.cast("int") for v in value[1:]), value[0].cast("int"))
+            # The first two conditions follow from the third, and are quickly false for ordinary text.
+            bare = (value[0] | value[1]) & (value[2] | value[3]) & (n_values > WINDOW_WORDS - MIN_PLAIN_WORDS)
+            of = lambda source: F.xxhash64(*[F.get(source, i + k) for k in range(WINDOW_WORDS)])
+            return F.when(bare, of(valued)).otherwise(of(words))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), of_window)
+
+    plain = F.transform(valued, lambda w: F.when(w < PLAIN, F.substring(w, 1, 1)).otherwise(w))
+    return F.when(F.size(valued) >= WINDOW_WORDS, let(plain, hashes)).otherwise(F.array().cast("array<bigint>"))
+
+
+def short_hashes(valued: Column, n: int) -> Column:
+    """The hash of every ``n`` words in a row, with their values."""
+    return F.when(F.size(valued) >= n, F.transform(F.sequence(F.lit(0), F.size(valued) - n), lambda i: F.xxhash64(
+        *[F.get(valued, i + k) for k in range(n)]))).otherwise(F.array().cast("array<bigint>"))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """item_id, item (see :func:`row_key`), n_words, place and hash of each window worth searching for."""
+    """item_id, item (see :func:`row_key`), n_words, place and hash of each window; a short item is one window."""
     words = items.select("item_id", row_key("item_id").alias("item"),
-                         template_words(F.coalesce("text", F.lit(""))).alias("words")).distinct()
-    windows = words.select("item_id", "item", "words", F.size("words").alias("n_words"),
-                           F.posexplode(window_hashes(F.col("words"))).alias("place", "hash"))
-    plain = F.size(F.filter(F.slice("words", F.col("place") + 1, WINDOW_WORDS), lambda w: ~w.rlike(MARKERS)))
-    return windows.where(plain >= MIN_PLAIN_WORDS).drop("words")
+                         template_words(F.coalesce("text", F.lit("")), True).alias("words")).distinct()
+    hashes = window_hashes(F.col("words"))
+    for n in range(1, WINDOW_WORDS):
+        hashes = F.when(F.size("words") == n, short_hashes(F.col("words"), n)).otherwise(hashes)
+    return words.select("item_id", "item", F.size("words").alias("n_words"), F.posexplode(hashes).alias("place", "hash"))
 
 
 def covering_texts(docs: DataFrame, windows: DataFrame, min_coverage: float) -> DataFrame:
     """doc_id, row, item_id, item and coverage of the pairs that share enough windows."""
-    hashes = let(template_words(F.coalesce("text", F.lit(""))), window_hashes)
+    short = [r.n_words for r in windows.where(F.col("n_words") < WINDOW_WORDS).select("n_words").distinct().collect()]
+    hashes = let(template_words(F.coalesce("text", F.lit("")), True), lambda words: F.concat(
+        window_hashes(words), *[short_hashes(words, n) for n in short]))
     keyed = docs.select("doc_id", row_key().alias("row"), "text")
     found = keyed.select("doc_id", "row", F.explode(hashes).alias("hash")).join(windows, "hash")
     covered = F.array_distinct(F.flatten(F.transform(
         F.collect_set("place"), lambda p: F.sequence(p, p + WINDOW_WORDS - 1))))
     return found.groupBy("doc_id", "row", "item_id", "item").agg(
-        (F.size(covered) / F.first("n_words")).alias("coverage")).where(F.col("coverage") >= min_coverage)
+        F.least(F.size(covered) / F.first("n_words"), F.lit(1.0)).alias("coverage")).where(F.col("coverage") >= min_coverage)
 
 
 def slot_values(pairs: DataFrame, texts: DataFrame, key: str, number: str) -> DataFrame:
@@ -75,10 +95,9 @@ def slot_values(pairs: DataFrame, texts: DataFrame, key: str, number: str) -> Da
     wanted = broadcast_if_small(pairs.select(number).distinct())
     words = texts.select(row_key(key).alias(number), "text").join(wanted, number, "left_semi").distinct().select(
         number, template_words(F.col("text"), True).alias("valued"))
-    plain = F.transform("valued", lambda w: F.when(w.rlike("^" + MARKERS), F.substring(w, 1, 1)).otherwise(w))
-    windows = words.select(number, "valued", F.posexplode(let(plain, window_hashes)).alias("place", "hash"))
+    windows = words.select(number, "valued", F.posexplode(window_hashes(F.col("valued"))).alias("place", "hash"))
     values = F.transform(F.slice("valued", F.col("place") + 1, WINDOW_WORDS),
-                         lambda w: F.when(w.rlike("^" + MARKERS), w))
+                         lambda w: F.when(w < PLAIN, w))
     return windows.select(number, "hash", "place", values.alias("values")).where(F.exists("values", lambda v: v.isNotNull()))
 
 
@@ -86,8 +105,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_coverage: float = MIN_COVE
                min_consistent: float = MIN_CONSISTENT) -> DataFrame:
     """One row per text and benchmark item in it: doc_id, row, item_id, coverage, n_values and n_consistent.
 
-    Texts or items that are missing or have fewer than five words match nothing. Repeated rows of a text
-    or an item count once.
+    Texts or items that are missing or have no words match nothing. Items of fewer than five words are found
+    word by word only. Repeated rows of a text or an item count once.
     """
     windows = stored(item_windows(items), "item-windows")
     pairs = stored(covering_texts(docs, broadcast_if_small(windows), min_coverage), "leak-candidates")

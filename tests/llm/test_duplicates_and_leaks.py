@@ -122,6 +122,17 @@ def test_leaks_are_found_with_other_names_and_numbers(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_leaked_documents(docs, items).collect())[-2:] == [4, 5]
 
 
+def test_items_of_numbers_and_short_items_are_found(spark):
+    items = ["What is the next number: 2, 4, 8, 16, 32, 64?", "Find the mean of 12, 15, 18, 21, 24, 27 and 30.",
+             "Calculate 12 + 35 - 7 * 4 / 2.", "Factorise 91 fully."]
+    filler = texts(len(items) + 1, seed=6)
+    docs = [(i, f"{filler[i]} {item} {filler[i]}") for i, item in enumerate(items)]
+    docs += [(8, f"{filler[4]} Calculate 13 + 36 - 8 * 5 / 3. Factorise 93 fully."), (9, items[3])]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(i, i, 1.0) for i in range(4)] + [(9, 3, 1.0)]
+
+
 def test_url_rules(spark, scratch):
     urls = {"https://Www.Example.NET/en/1?x=1": ("example.net/en/", "allow"), "http://a.net/de": ("net/", "block"),
             "http://net": (None, "allow"), "x.net/": (None, "allow"), "ftp://b.example.com/de/#a": ("example.com/de/", "block"),
