@@ -4,6 +4,7 @@ Three patterns catch assignments to password-like names, cloud access keys and l
 strings. Other strings are judged by the Shannon entropy of a window that slides over them: the
 counts of the characters in the window are kept up to date as one character enters and one leaves,
 and a string is reported if its most random window reaches the threshold of its character class.
+Random strings of few different characters have less entropy, so each class has thresholds of its own.
 Strings on the allow list (placeholders, plain numbers, identifiers known to be public) are not.
 Spans are in characters, end exclusive. Everything is a column expression over one row.
 """
@@ -21,9 +22,11 @@ from memberlens.llm.tables import let, read_table
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 MIN_SECRET_CHARS = 6
+#: Shorter strings are judged as a whole, down to SHORTEST characters.
 WINDOW = 20
+SHORTEST = 16
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
@@ -31,14 +34,26 @@ SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Characters a string may consist of, and the bits per character from which it counts as random."""
+    """What strings of a class look like, and the bits per character from which they count as random.
 
-    alphabet: str
-    min_bits: float
+    There is a threshold for each window from SHORTEST to WINDOW characters. More than nine in ten random
+    strings of the class reach it.
+    """
+
+    pattern: str
+    min_bits: tuple[float, ...]
 
 
-HEX_CLASS = CharacterClass("0123456789abcdef", 3.0)
-TEXT_CLASS = CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.8)
+#: Strings of one letter case; the first class that fits counts.
+ONE_CASE_CLASSES = (
+    CharacterClass("^([0-9a-f]+|[0-9A-F]+)$", (2.85, 2.89, 2.95, 3.0, 3.0)),
+    CharacterClass("^([A-Z2-7]+|[a-z2-7]+)$", (3.07, 3.14, 3.23, 3.28, 3.34)),
+    CharacterClass("^([A-Z0-9]+|[a-z0-9]+)$", (3.12, 3.21, 3.28, 3.32, 3.4)),
+)
+HEX_CLASS = CharacterClass("^[0-9a-fA-F]+$", ONE_CASE_CLASSES[0].min_bits)
+TEXT_CLASS = CharacterClass("^[A-Za-z0-9+/_=-]+$", (3.5, 3.57, 3.68, 3.72, 3.8))
+ONE_CASE_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
+TEXT_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ" + ONE_CASE_ALPHABET + "+/_=-"
 #: Harmless strings: placeholders, numbers and dates, UUIDs, and paths or names made of short words.
 ALLOWED = (r"(?i)example|sample|placeholder|changeme|your[_-]|x{6,}|^[0-9_/=+-]+$|"
            r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^([a-z]+|[0-9]{1,4})([/_-]([a-z]+|[0-9]{1,4}))+$")
@@ -64,10 +79,15 @@ def _located(text: Column, pattern: str) -> Column:
 
 
 def max_window_bits(string: Column, alphabet: str, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row."""
+    """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
+
+    Shorter strings are one window, and those under SHORTEST characters have 0 bits.
+    """
     terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
 
     def of_codes(codes: Column) -> Column:
+        size = F.least(F.size(codes), F.lit(window))
+
         def moved(counts: Column, total: Column, code: Column, by: int) -> Column:
             count = F.get(counts, code)
             return F.struct(
@@ -77,8 +97,8 @@ def max_window_bits(string: Column, alphabet: str, window: int = WINDOW) -> Colu
         def step(state: Column, i: Column) -> Column:
             entered = moved(state["counts"], state["total"], F.get(codes, i), 1)
             left = lambda s: F.when(i < window, s).otherwise(moved(s["counts"], s["total"], F.get(codes, i - window), -1))
-            bits = lambda s: F.when(i < window - 1, state["best"]).otherwise(
-                F.greatest(state["best"], math.log2(window) - s["total"] / window))
+            bits = lambda s: F.when(i < size - 1, state["best"]).otherwise(
+                F.greatest(state["best"], F.log2(size) - s["total"] / size))
             return let(let(entered, left), lambda s: F.struct(
                 s["counts"].alias("counts"), s["total"].alias("total"), bits(s).alias("best")))
 
@@ -87,15 +107,26 @@ def max_window_bits(string: Column, alphabet: str, window: int = WINDOW) -> Colu
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), begin, step, lambda state: state["best"])
 
     codes = F.transform(F.split(string, ""), lambda c: F.position(c, F.lit(alphabet)) - 1)
-    return let(F.filter(codes, lambda c: c >= 0), lambda c: F.when(F.size(c) < window, 0.0).otherwise(of_codes(c)))
+    return let(F.filter(codes, lambda c: c >= 0), lambda c: F.when(F.size(c) < SHORTEST, 0.0).otherwise(of_codes(c)))
 
 
 def looks_random(string: Column) -> Column:
-    """Whether a string mixes letters and digits, isn't on the allow list, and has a random window."""
-    mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~string.rlike(ALLOWED)
-    is_hex = string.rlike("^[0-9a-fA-F]+$")
-    return mixed & F.when(is_hex, max_window_bits(F.lower(string), HEX_CLASS.alphabet) >= HEX_CLASS.min_bits
-                          ).otherwise(max_window_bits(string, TEXT_CLASS.alphabet) >= TEXT_CLASS.min_bits)
+    """Whether a string mixes letters and digits, isn't on the allow list, and has a random window.
+
+    Parts between signs are also judged by themselves, as tokens may have a prefix.
+    """
+    mixed = lambda s: s.rlike("[0-9]") & s.rlike("[A-Za-z]")
+
+    def reaches(s: Column, alphabet: str, classes: tuple[CharacterClass, ...]) -> Column:
+        place = F.least(F.length(s), F.lit(WINDOW)) - SHORTEST
+        least = F.coalesce(*[F.when(s.rlike(c.pattern), F.get(F.array(*map(F.lit, c.min_bits)), place)) for c in classes])
+        return max_window_bits(s, alphabet) >= least
+
+    one_case = lambda s: (F.length(s) >= SHORTEST) & mixed(s) & s.rlike(ONE_CASE_CLASSES[-1].pattern) & reaches(
+        F.lower(s), ONE_CASE_ALPHABET, ONE_CASE_CLASSES)
+    whole = F.when(string.rlike(HEX_CLASS.pattern), reaches(F.lower(string), ONE_CASE_ALPHABET, (HEX_CLASS,))).otherwise(
+        reaches(string, TEXT_ALPHABET, (TEXT_CLASS,)))
+    return mixed(string) & ~string.rlike(ALLOWED) & (whole | F.exists(F.split(string, "[+/_=-]+"), one_case))
 
 
 def secret_spans(text: Column) -> Column:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.llm import licences, quality, secret_scan
 
@@ -84,3 +85,19 @@ def test_secret_spans(spark, folder):
         assert found[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), text[:50]
     by_entropy = [i for i, r in found.items() if "entropy" in r.spans]
     assert by_entropy == [next(i for i, t in enumerate(TEXTS) if t and "qX7pL2" in t)]
+
+
+def test_random_tokens_of_every_alphabet_are_found(spark):
+    rng = random.Random(2)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = {"upper": upper + digits, "lower": lower + digits, "base32": upper + "234567", "mixed": upper + lower + digits}
+    # The tokens are invented. Those without a digit can't be told from words.
+    tokens = [(name, n, "".join(rng.choices(chars, k=n))) for name, chars in alphabets.items() for n in (16, 18, 20, 24, 32)
+              for _ in range(200)]
+    tokens = [t for t in tokens if set(t[2]) & set(digits)]
+    found = spark.createDataFrame(tokens, "name string, n int, token string").groupBy("name", "n").agg(
+        F.avg(secret_scan.looks_random(F.col("token")).cast("int")).alias("share")).collect()
+    assert len(found) == 20 and min(r.share for r in found) >= 0.9, sorted(found)
+    words = ["internationalisation2", "AAAAAAAAAAAAAAAA1111", "section-12/chapter-3/page-4", "2026-01-01_2026-12-31"]
+    judged = spark.createDataFrame([(w,) for w in words], "w string").select(secret_scan.looks_random(F.col("w")).alias("r"))
+    assert not any(r.r for r in judged.collect())
