@@ -48,12 +48,49 @@ class Template:
 FAMILIES = tuple(Template(label, phrase, phrase) for phrase, label in (
     ("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit")))
 
+
+def _gnu_notices() -> list[Template]:
+    """Notices of the GNU licences, with the version after the name or as in the notice the licences recommend."""
+    found = []
+    for label, name, versions in (("gpl", "general", ("2", "3")), ("lgpl", "lesser general", ("2.1", "3")),
+                                  ("lgpl", "library general", ("2",)), ("agpl", "affero general", ("3",))):
+        for version in versions:
+            words = version.replace(".", " ")
+            for form in (f"version {words}", f"v{words}", f"as published by the free software foundation either version {words}"):
+                phrase = f"gnu {name} public license {form}"
+                found.append(Template(f"{label}-{version if '.' in version else version + '.0'}",
+                                      f"this work is licensed under the {phrase}", phrase))
+        if label != "gpl":
+            found.append(Template(label, f"licensed under the gnu {name} public license", f"gnu {name} public license"))
+    return found
+
+
+def _creative_commons_notices() -> list[Template]:
+    """Notices with the full names of the Creative Commons licences, in the spellings of their versions."""
+    nc, sa, nd = ("noncommercial", "non commercial"), ("sharealike", "share alike"), ("noderivatives", "noderivs", "no derivatives")
+    names = {"cc-by": [""], "cc-by-sa": sa, "cc-by-nc": nc, "cc-by-nd": nd,
+             "cc-by-nc-sa": [f"{a} {b}" for a, b in zip(nc, sa)], "cc-by-nc-nd": [f"{nc[0]} {x}" for x in nd]}
+    found = [Template("creative-commons", "licensed under a creative commons attribution", "creative commons attribution")]
+    for label, spellings in names.items():
+        for spelling in spellings:
+            for version in ("4.0", "3.0"):
+                phrase = " ".join(f"creative commons attribution {spelling} {version}".replace(".", " ").split())
+                found.append(Template(f"{label}-{version}", f"licensed under a {phrase}", phrase))
+    return found
+
+
 #: Notices that name a certain version or condition.
 NOTICES = (
-    Template("gpl-3.0", "this work is licensed under the gnu general public license version 3",
-             "general public license version 3"),
-    Template("gpl-2.0", "this work is licensed under the gnu general public license version 2",
-             "general public license version 2"),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    Template("mpl-2.0", "subject to the mozilla public license version 2 0", "mozilla public license version 2 0"),
+    Template("mpl-1.1", "subject to the mozilla public license version 1 1", "mozilla public license version 1 1"),
+    Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+             "documentation files", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+             "distribute this software for any purpose with or without fee is hereby granted"),
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
     Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),

@@ -74,6 +74,24 @@ def test_licence_places(spark, folder):
         assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
 
 
+def test_notices_of_common_licences(spark):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+    notices = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated": {"mit-text"},
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": {"isc"},
+        "subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl", "mpl-2.0"},
+        gnu.format("General", "3"): {"gpl", "gpl-3.0"}, gnu.format("Lesser General", "2.1"): {"lgpl", "lgpl-2.1"},
+        "GNU Lesser General Public License version 3": {"lgpl", "lgpl-3.0"},
+        "GNU Affero General Public License, version 3": {"agpl", "agpl-3.0"},
+        "GNU General Public License version 2": {"gpl", "gpl-2.0"},
+        "a Creative Commons Attribution licence": {"creative-commons"},
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": {"creative-commons", "cc-by-nc-sa-4.0"},
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id bigint, text string")
+    found = {r.doc_id: {p.label for p in r.places} for r in licences.scan_licences(docs).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_secret_spans(spark, folder):
     found = by_id(secret_scan.document_secrets(spark, folder))
     assignment = re.compile(secret_scan.ASSIGNMENT, re.ASCII)
