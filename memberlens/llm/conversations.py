@@ -29,6 +29,8 @@ NEXT = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (ASSISTAN
 REPORT = ("conv_id bigint, gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint, "
           "audit string, repaired_sha256 string")
 TURNS = "conv_id bigint, position bigint, role string, text string"
+#: A survivor this much dearer than another can't win: two inserted turns and a deleted system turn make the states equal.
+HOPELESS = 2 * INSERT + DELETE
 #: Turns between two searches for a common ancestor.
 SETTLE_EVERY = 16
 
@@ -64,7 +66,9 @@ class CheapestEdits:
                 for role in ROLES:
                     self._offer(best, NEXT.get((state, role)), cost + extra + RETAG, node, "R" + role)
         self._insert(best)
-        for _, node in self.best.values():
+        limit = HOPELESS + min(cost for cost, _ in best.values())
+        hopeless = [best.pop(state) for state in list(best) if best[state][0] > limit]
+        for _, node in (*self.best.values(), *hopeless):
             self._release(node)
         self.best = best
         self.turns += 1
