@@ -73,7 +73,7 @@ def funnel_rates(funnel_row: DataFrame) -> DataFrame:
         F.try_divide(F.col("members") * 100.0, F.col("_first")).cast("double").alias("pct_of_first"))
 
 
-def _kind(coupon_id: F.Column, channel: F.Column) -> F.Column:
+def coupon_kind(coupon_id: F.Column, channel: F.Column) -> F.Column:
     """'free' for issued free-first-order coupons, 'other' for any other known coupon, else NULL."""
     return (F.when((coupon_id == FREE_COUPON_ID) & (channel == CHANNEL_ISSUED), "free")
             .when(coupon_id.isNotNull() & (coupon_id != FREE_COUPON_ID), "other"))
@@ -82,7 +82,7 @@ def _kind(coupon_id: F.Column, channel: F.Column) -> F.Column:
 def coupon_reminders(coupon_claim: DataFrame, as_of: dt.date = DEFAULT_AS_OF, valid_days: int = 8) -> DataFrame:
     """Claims per kind and claim day from ``as_of - valid_days`` up to the end of ``as_of``."""
     start, end = as_of - dt.timedelta(days=valid_days), as_of + dt.timedelta(days=1)
-    kind = _kind(F.col("coupon_id"), F.col("coupon_channel"))
+    kind = coupon_kind(F.col("coupon_id"), F.col("coupon_channel"))
     return (
         coupon_claim.where(in_period("create_time", start, end))
         .select(kind.alias("kind"), F.to_date("create_time").alias("day"))
@@ -107,7 +107,7 @@ def coupon_expiry_buckets(coupon_claim: DataFrame, as_of: dt.date = DEFAULT_AS_O
     counts = (
         coupon_claim.where((F.col("create_time") >= moment(as_of - dt.timedelta(days=hi)))
                            & (F.col("create_time") < moment(as_of - dt.timedelta(days=lo - 1))))
-        .select(_kind(F.col("coupon_id"), F.col("coupon_channel")).alias("kind"), age.alias("age_days"))
+        .select(coupon_kind(F.col("coupon_id"), F.col("coupon_channel")).alias("kind"), age.alias("age_days"))
         .where(F.col("kind").isNotNull())
         .groupBy("kind", "age_days").agg(F.count(F.lit(1)).alias("claims"))
     )
@@ -155,6 +155,26 @@ def claim_to_order_rate(coupon_claim: DataFrame, sales_order: DataFrame, valid_d
     )
 
 
+def abandoned_carts(member: DataFrame, behavior: DataFrame, sales_order: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Members whose latest cart before ``as_of`` was followed by no order, also none later, with phone and cart time.
+
+    Carts and orders are reduced to the latest time per member before they meet.
+    """
+    in_cart = (F.lower(F.trim("stage")) == "add_cart") & (F.col("event_time") < moment(as_of)) & F.col("member_id").isNotNull()
+    carts = behavior.where(in_cart).groupBy("member_id").agg(F.max("event_time").alias("cart_time"))
+    orders = sales_order.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(F.max("create_time").alias("last_order"))
+    phones = member.select(F.col("id").alias("member_id"), F.nullif("phone", F.lit("null")).alias("phone"))
+    left = carts.join(orders, "member_id", "left").where(F.col("last_order").isNull() | (F.col("last_order") < F.col("cart_time")))
+    return phones.join(left, "member_id").select("member_id", "phone", "cart_time")
+
+
+ABANDONED_CARTS_SQL = """
+WITH c AS (SELECT member_id, max(event_time) AS cart_time FROM behavior
+           WHERE lower(trim(stage)) = 'add_cart' AND event_time < TIMESTAMP '2026-11-30 00:00:00' GROUP BY 1)
+SELECT m.id AS member_id, nullif(m.phone, 'null') AS phone, c.cart_time FROM member m JOIN c ON c.member_id = m.id
+WHERE NOT EXISTS (SELECT 1 FROM sales_order o WHERE o.member_id = m.id AND o.create_time >= c.cart_time)
+"""
+
 FUNNEL_SQL = """
 WITH ev AS (
   SELECT DISTINCT member_id, lower(trim(stage)) AS s FROM behavior

@@ -15,7 +15,7 @@ from memberlens.operators.profile import build_member_profile
 from memberlens.plans.storage import VersionedTable
 from memberlens.schemas import PROFILE
 from memberlens.session import table_path
-from memberlens.sources.tables import Sources, table_location
+from memberlens.sources.tables import CATALOG, Sources, read_source, table_location
 
 PROFILE_TABLE = "member_profile"
 PROFILE_INPUTS = ("member", "sales_order", "order_item", "coupon", "coupon_claim", "delivery", "feedback")
@@ -26,8 +26,11 @@ def _fingerprint(spark: SparkSession, source_dir: str, names=PROFILE_INPUTS) ->
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
-    for n in names:
-        p = jvm.org.apache.hadoop.fs.Path(table_location(source_dir, n))
+    paths = {n: [table_location(source_dir, n)] for n in names}
+    if source_dir.startswith(CATALOG):
+        paths = {n: read_source(spark, source_dir, n).inputFiles() for n in names}
+    for path in (p for n in names for p in paths[n]):
+        p = jvm.org.apache.hadoop.fs.Path(path)
         files = p.getFileSystem(conf).listFiles(p, True)
         while files.hasNext():
             st = files.next()

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.functions import dates
-from memberlens.operators import events, identity, marketing, members, sales, search, trends
+from memberlens.operators import events, identity, marketing, members, sales, search, shops, timeline, trends
 from memberlens.plans.storage import VersionedTable
 from memberlens.session import table_path
 from memberlens.sources.search_log import parse_lines
@@ -186,3 +186,26 @@ def trending_queries(spark: SparkSession, source_dir: str, as_of: dt.date = AS_O
 
 def member_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.identity_groups(Sources(spark, source_dir).member)
+
+
+def member_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every member's dated facts in order as a table (replacing the previous one) and return it."""
+    s = Sources(spark, source_dir)
+    facts = timeline.member_facts(s.member, s.sales_order, s.coupon_claim, s.coupon_order, s.delivery, s.behavior)
+    table = VersionedTable(spark, table_path(spark, "member_timeline"))
+    table.commit(timeline.member_timeline(facts))
+    return table.read().select(*timeline.TIMELINE_COLUMNS)
+
+
+def fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return shops.fulfilment_times(s.sales_order, s.shop, s.shop_order, s.delivery)
+
+
+def shop_demand_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2026, 11, 24)) -> DataFrame:
+    return shops.shop_demand_forecast(Sources(spark, source_dir).sales_order, cutoff)
+
+
+def abandoned_carts(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return marketing.abandoned_carts(s.member, s.behavior, s.sales_order, as_of)

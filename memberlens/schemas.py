@@ -58,6 +58,20 @@ BEHAVIOR = _struct(
     ("event_id", _L), ("member_id", _L), ("stage", _S), ("event_time", _TS),
     ("client_time", _S), ("received_at", _TS),
 )
+COUPON_ORDER = _struct(
+    ("id", _L), ("coupon_id", _L), ("member_id", _L), ("order_id", _L), ("create_time", _TS),
+)
+SHOP_ORDER = _struct(
+    ("id", _L), ("shop_id", _L), ("order_id", _L), ("start_time", _TS), ("done_time", _TS),
+)
+SHOP = _struct(
+    ("id", _L), ("shop_name", _S), ("city_id", _L), ("city_name", _S), ("area_id", _L), ("area_name", _S),
+    ("charge_user", _S), ("create_time", _TS), ("update_time", _TS),
+)
+MEMBER_ADDR = _struct(
+    ("id", _L), ("member_id", _L), ("contact_person", _S), ("contact_phone", _S), ("address", _S),
+    ("create_time", _TS), ("update_time", _TS),
+)
 SEARCH_LOG = _struct(("log_day", T.DateType()), ("line", _S))
 
 SOURCE_TABLES: dict[str, T.StructType] = {
@@ -71,8 +85,16 @@ SOURCE_TABLES: dict[str, T.StructType] = {
     "feedback": FEEDBACK,
     "behavior": BEHAVIOR,
     "search_log": SEARCH_LOG,
+    "coupon_order": COUPON_ORDER,
+    "shop_order": SHOP_ORDER,
+    "shop": SHOP,
+    "member_addr": MEMBER_ADDR,
 }
 
+# Tables that the nightly snapshot copies.
+SNAPSHOT_TABLES = ("member", "sales_order", "order_item", "commodity", "coupon", "coupon_claim", "delivery", "feedback",
+                   "behavior", "search_log")
+
 # The wide member profile, one row per member row.
 PROFILE = _struct(
     ("member_id", _L), ("phone", _S), ("sex", _S), ("channel", _I), ("sub_open_id", _S),

@@ -1,28 +1,47 @@
-"""Scan the shop's source tables, one Parquet file or folder per table, with declared schemas."""
+"""Scan the shop's source tables with declared schemas, from a folder or from the catalog.
+
+A source is the folder that holds one ``<table>.parquet`` file or folder per table, or ``catalog:<database>``
+for the catalog tables ``<database>.<table>``. Every job takes either.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberlens.schemas import SOURCE_TABLES
 
+CATALOG = "catalog:"
+
 
 def table_location(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan source table ``name`` under ``source_dir`` bound to its declared schema."""
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(table_location(source_dir, name))
+    """Source table ``name`` bound to its declared schema; a value that a catalog table's type can't give is an error."""
+    schema = SOURCE_TABLES[name]
+    if source_dir.startswith(CATALOG):
+        table = spark.table(f"{source_dir.removeprefix(CATALOG)}.{name}")
+        return table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_location(source_dir, name))
+
 
+def register_source_folder(spark: SparkSession, source_dir: str, database: str,
+                           names: tuple[str, ...] = tuple(SOURCE_TABLES)) -> str:
+    """Make a folder's tables known to the catalog as ``<database>.<table>``, without copying; returns the source.
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table (``database.table``) or a temporary view, by name."""
-    return spark.table(name)
+    Tables that the database already has stay as they are.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in names:
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", table_location(source_dir, name), "parquet", SOURCE_TABLES[name])
+    return CATALOG + database
 
 
 class Sources:
-    """Lazy access to the source tables of one folder: ``Sources(spark, d).member``."""
+    """Lazy access to the tables of one source: ``Sources(spark, d).member``."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from memberlens.plans.storage import VersionedTable
-from memberlens.schemas import SOURCE_TABLES
+from memberlens.schemas import SNAPSHOT_TABLES, SOURCE_TABLES
 from memberlens.session import table_path
 from memberlens.sources.tables import read_source
 
@@ -82,7 +82,7 @@ def import_snapshot(spark: SparkSession, sources: dict[str, DataFrame | Callable
 
 def import_source_folder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Import every table of the shop database found in ``source_dir``, with declared schemas."""
-    sources = {name: partial(read_source, spark, source_dir, name) for name in SOURCE_TABLES}
+    sources = {name: partial(read_source, spark, source_dir, name) for name in SNAPSHOT_TABLES}
     return import_snapshot(spark, sources, table_path(spark, "warehouse"))
 
 
@@ -108,4 +108,4 @@ FROM member
 
 # Rows an import of the ten source tables copies, stated in SQL (used to test the job).
 IMPORT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS table_name, count(*) AS rows_copied FROM {name}" for name in SOURCE_TABLES)
+    f"SELECT '{name}' AS table_name, count(*) AS rows_copied FROM {name}" for name in SNAPSHOT_TABLES)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("member", "sales_order", "order_item", "commodity", "coupon", "coupon_claim",
-          "delivery", "feedback", "behavior", "search_log")
+          "delivery", "feedback", "behavior", "search_log", "coupon_order", "shop_order", "shop", "member_addr")
 
 
 def duck_rows(source_dir: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
