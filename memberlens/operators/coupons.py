@@ -45,8 +45,8 @@ def _numbered(coupon_claim: DataFrame, coupon_order: DataFrame) -> DataFrame:
                .withColumn("height0", F.greatest(F.lit(0), F.max(F.col("height") + F.col("r0") - F.col("c0")).over(earlier)))
                .select(*key, "day", "r0", "c0", "height0"))
     base = F.col("r0") - F.col("c0")
-    failed = F.greatest("height0", F.col("height") + base)
     failed_before = F.greatest("height0", F.col("height_before") + base)
+    failed = F.greatest(failed_before, F.col("height") + base)
     place = F.when(F.col("redeemed") == 0, F.col("c0") + F.col("c")).when(
         failed == failed_before, F.col("r0") + F.col("r") - failed)
     return counted.join(carried, [*key, "day"]).select(*key, "at", "redeemed", "id", "order_id", place.alias("place"))
