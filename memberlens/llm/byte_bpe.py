@@ -145,7 +145,7 @@ def encode_texts(text: Column, rank_table: bytes) -> Column:
     """array<int>: the token ids of a text; empty for an empty or missing one."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = list(encoder_of(rank_table)[1].ids_of(texts.to_pylist()))
+        found = list(encoder_of(rank_table)[1].ids_of(t.as_py() for t in texts))
         ends = np.cumsum([0, *map(len, found)])
         values = np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))

@@ -3,8 +3,8 @@
 Texts and items are brought to a template form: lower-case words in which numbers, names and units are
 typed placeholders. Hashes of five-word windows of the templates are joined, and a text is a candidate
 for an item if the windows they share cover most of the item's words. Windows that are little more than
-placeholders, and items too short for a window, must agree in their values too. For candidates, the values behind
-the placeholders are compared: each value of the item must correspond to one and the same value wherever
+placeholders must agree in their values too. Items too short for a window must be a whole line or sentence of the
+text, values included. Items that differ only in their values are searched as one. For candidates, the values behind the placeholders are compared: each value of the item must correspond to one and the same value wherever
 it stands in the text. So "Tom has 3 pens, Tom ..." matches "Ann has 7 pens, Ann ...", but not a text that
 merely has names and numbers in the same places.
 """
@@ -61,27 +61,35 @@ def window_hashes(valued: Column) -> Column:
     return F.when(F.size(valued) >= WINDOW_WORDS, let(plain, hashes)).otherwise(F.array().cast("array<bigint>"))
 
 
-def short_hashes(valued: Column, n: int) -> Column:
-    """The hash of every ``n`` words in a row, with their values."""
-    return F.when(F.size(valued) >= n, F.transform(F.sequence(F.lit(0), F.size(valued) - n), lambda i: F.xxhash64(
-        *[F.get(valued, i + k) for k in range(n)]))).otherwise(F.array().cast("array<bigint>"))
+def sentence_hashes(text: Column) -> Column:
+    """The hashes, with values, of the lines and sentences that are too short for a window."""
+    parts = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"(?<=[.!?\x{3002}\x{FF01}\x{FF1F}])\s*|\n")))
+    hashes = F.transform(parts, lambda part: let(template_words(part, True), lambda words: F.when(
+        F.size(words).between(1, WINDOW_WORDS - 1), F.xxhash64(words))))
+    return F.filter(hashes, lambda h: h.isNotNull())
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """item_id, item (see :func:`row_key`), n_words, place and hash of each window; a short item is one window."""
+    """item_id, item (see :func:`row_key`), n_words, place and hash of each window; a short item is one window.
+
+    Of items that are equal but for their values, and repeat them at the same places, only that with the smallest id is listed.
+    """
     words = items.select("item_id", row_key("item_id").alias("item"),
-                         template_words(F.coalesce("text", F.lit("")), True).alias("words")).distinct()
-    hashes = window_hashes(F.col("words"))
-    for n in range(1, WINDOW_WORDS):
-        hashes = F.when(F.size("words") == n, short_hashes(F.col("words"), n)).otherwise(hashes)
-    return words.select("item_id", "item", F.size("words").alias("n_words"), F.posexplode(hashes).alias("place", "hash"))
+                         template_words(F.coalesce("text", F.lit("")), True).alias("words"))
+    hashes = F.when(F.size("words").between(1, WINDOW_WORDS - 1), F.array(F.xxhash64("words"))).otherwise(window_hashes(F.col("words")))
+    repeats = let(F.col("words"), lambda ws: F.transform(ws, lambda w: F.when(w < PLAIN, F.array_position(ws, w)).otherwise(F.lit(0))))
+    described = words.select("item_id", "item", F.size("words").alias("n_words"), hashes.alias("hashes"), repeats.alias("repeats"))
+    first = F.min(F.struct(F.col("item_id").isNull(), "item_id", "item")).alias("first")
+    distinct = described.groupBy("n_words", "hashes", "repeats").agg(first)
+    return distinct.select("first.item_id", "first.item", "n_words", F.posexplode("hashes").alias("place", "hash"))
 
 
 def covering_texts(docs: DataFrame, windows: DataFrame, min_coverage: float) -> DataFrame:
     """doc_id, row, item_id, item and coverage of the pairs that share enough windows."""
-    short = [r.n_words for r in windows.where(F.col("n_words") < WINDOW_WORDS).select("n_words").distinct().collect()]
-    hashes = let(template_words(F.coalesce("text", F.lit("")), True), lambda words: F.concat(
-        window_hashes(words), *[short_hashes(words, n) for n in short]))
+    text = F.coalesce("text", F.lit(""))
+    hashes = let(template_words(text, True), window_hashes)
+    if not windows.where(F.col("n_words") < WINDOW_WORDS).isEmpty():
+        hashes = F.concat(hashes, sentence_hashes(text))
     keyed = docs.select("doc_id", row_key().alias("row"), "text")
     found = keyed.select("doc_id", "row", F.explode(hashes).alias("hash")).join(windows, "hash")
     covered = F.array_distinct(F.flatten(F.transform(
@@ -105,8 +113,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_coverage: float = MIN_COVE
                min_consistent: float = MIN_CONSISTENT) -> DataFrame:
     """One row per text and benchmark item in it: doc_id, row, item_id, coverage, n_values and n_consistent.
 
-    Texts or items that are missing or have no words match nothing. Items of fewer than five words are found
-    word by word only. Repeated rows of a text or an item count once.
+    Texts or items that are missing or have no words match nothing. An item of fewer than five words is found only as a
+    whole line or sentence. Repeated rows of a text count once, and items that differ only in values as the first of them.
     """
     windows = stored(item_windows(items), "item-windows")
     pairs = stored(covering_texts(docs, broadcast_if_small(windows), min_coverage), "leak-candidates")

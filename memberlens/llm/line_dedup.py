@@ -5,8 +5,8 @@ Nearly equal ones are those whose edit similarity, counted in words, is high eno
 pairs of neighbouring words at most, so two such lines have most of their pairs in common, and one at least
 among the rarest few of each (prefix filter). Lines meet in a bucket for each of their rarest pairs, which
 misses none. Buckets are cut into cells of bounded size in which every two parts meet, and a cell yields
-connected groups, not pairs; groups of all cells are then connected with each other. The first occurrence
-by document stays.
+connected groups, not pairs; groups of all cells are then connected with each other. Lines of a group that differ
+in a number or a negation say different things and are told apart again. The first occurrence by document stays.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from memberlens.llm.tables import broadcast_if_small, free_name, let, read_table
 #: Shorter lines are left alone: headings and formulas repeat without being copies.
 MIN_WORDS = 5
 #: One line may be turned into the other by edits of one word in so many.
-WORDS_PER_EDIT = 5
+WORDS_PER_EDIT = 20
 PART_ROWS = 200
 #: Words are told apart by numbers below this, which also fit the range of characters from FIRST_CHARACTER.
 CODES = 20_000
 FIRST_CHARACTER = 0x4E00
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\xA0\xAB\xBB]+"
+#: What must be the same in repeats: numbers, negations, and which words have a prefix that can negate them.
+DECISIVE = r"[0-9]|^(no|not|nor|never|none|without|cannot|t|non|ne|pas|sans|jamais|aucune?|ni|nicht|nie|ohne|weder|kein.*)$|[不没無无非未]"
+NEGATING = r"^(un|in|im|il|ir|dis|non|mis|anti)\p{L}{3}"
 MEMBERS = "array<struct<line: bigint, words: string>>"
 
 
@@ -36,15 +39,12 @@ def normal_words(line: Column) -> Column:
 
 
 def long_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, row, place, ``line`` (hash of the normal form) and ``print`` (a number per word) of lines that are long enough.
-
-    Lines of repeated rows are listed once.
-    """
+    """doc_id, row, place, ``line`` (hash of the normal form) and ``print`` (a number per word) of lines that are long enough."""
     code = lambda w: F.pmod(F.xxhash64(w), F.lit(CODES)).cast("int")
     of_line = lambda l, i: let(normal_words(l), lambda words: F.struct(
         i.alias("place"), F.xxhash64(words).alias("line"), F.transform(words, code).alias("print")))
     lines = docs.select("doc_id", row_key().alias("row"), F.explode(F.transform(F.split("text", "\n", -1), of_line)).alias("l"))
-    return lines.where(F.size("l.print") >= MIN_WORDS).select("doc_id", "row", "l.*").distinct()
+    return lines.where(F.size("l.print") >= MIN_WORDS).select("doc_id", "row", "l.*")
 
 
 def rarity_levels(prints: DataFrame) -> Column:
@@ -88,6 +88,7 @@ def groups_in(members: Column) -> Column:
 
 def near_line_groups(prints: DataFrame) -> DataFrame:
     """(node, root): of the distinct lines in ``prints``, those that have a near partner, and the smallest hash of their group."""
+    prints = prints.where(F.size("print") >= WORDS_PER_EDIT - 1)  # shorter ones allow no edit
     keyed = prints.select("line", F.explode(rare_pairs(F.col("print"), rarity_levels(prints))).alias("bucket"))
     shared = stored(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-buckets")
     split = keyed.join(broadcast_if_small(shared), "bucket").withColumn(
@@ -109,12 +110,23 @@ def near_line_groups(prints: DataFrame) -> DataFrame:
     return connected_components(groups.select(F.explode("g.line").alias("a"), F.array_min("g.line").alias("b")))
 
 
+def decisive_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """line, decisive: a hash of the words of each line that its repeats must share. ``lines`` has line, row and place."""
+    texts = docs.select(row_key().alias("row"), "text").join(broadcast_if_small(lines), "row")
+    words = normal_words(F.get(F.split("text", "\n", -1), F.col("place")))
+    decisive = F.xxhash64(F.array_compact(F.transform(words, lambda w: F.when(w.rlike(DECISIVE), w).when(
+        w.rlike(NEGATING), F.substring(w, 1, 2)))))
+    return texts.select("line", decisive.alias("decisive")).dropDuplicates(["line"])
+
+
 def repeated_places(docs: DataFrame) -> DataFrame:
     """doc_id, row and ``places`` (line numbers from 0) of the lines that repeat an earlier occurrence."""
     lines = stored(long_lines(docs), "lines")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "place")).alias("first")
     counted = stored(lines.groupBy("line", "print").agg(first, F.count(F.lit(1)).alias("n")), "distinct-lines")
-    groups = near_line_groups(counted.select("line", "print")).withColumnRenamed("node", "line")
+    near = stored(near_line_groups(counted.select("line", "print")).withColumnRenamed("node", "line").join(
+        counted.select("line", "first.row", "first.place"), "line"), "near-lines")
+    groups = near.join(decisive_words(docs, near.drop("root")), "line").select("line", F.xxhash64("root", "decisive").alias("root"))
     rooted = stored(counted.join(groups, "line", "left").where("n > 1 or root is not null").select(
         "line", "first", F.coalesce("root", "line").alias("root")), "repeated-lines")
     keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))

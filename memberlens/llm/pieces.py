@@ -3,24 +3,22 @@
 Byte-level vocabularies never merge across the start of a word: whatever comes before, a cut lies in
 front of a space or line break that is followed by something other than white space. A text is thus
 the sum of the pieces between such cuts, mostly single words with the space before them, and as words
-repeat, most pieces are encoded once per worker. Cutting, hashing and putting together is NumPy work
-over the bytes of many texts at once.
+repeat, most pieces are encoded once per worker. Texts are handled a few hundred kilobytes at a time,
+long ones in parts that end at cuts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
 #: Pieces remembered by a worker before it starts anew, and bytes of text handled together.
-MAX_PIECES = 2_000_000
-GROUP_BYTES = 4_000_000
+MAX_PIECES = 1_000_000
+GROUP_BYTES = 256_000
 #: First bytes of characters that can be white space beyond ASCII; no cut is made before them.
 WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-_CODES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 _OPENS_PIECE = np.array([b > 32 and b not in WIDE_SPACE_STARTS for b in range(256)])
 
 
@@ -31,28 +29,60 @@ def cut_places(data: np.ndarray) -> np.ndarray:
     return separators[_OPENS_PIECE[data[separators + 1]]]
 
 
+def parts_of(text: bytes, size: int = GROUP_BYTES) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes that end at cuts; longer where there is none."""
+    start, end = 0, size
+    while end < len(text):
+        places = cut_places(np.frombuffer(text, np.uint8, min(size, len(text) - end), end))
+        if len(places):
+            end += int(places[0])
+            yield text[start:end]
+            start = end
+        end += size
+    yield text[start:]
+
+
+class Numbers(dict):
+    """Numbers keys in the order in which they are first looked up; ``new`` lists those not dealt with yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+
 class PieceMemo:
-    """Encodes texts as ids, remembering pieces by 64-bit hashes; ``encode`` gives the ids of each piece of a list."""
+    """Encodes texts as ids and remembers the pieces; ``encode`` gives the ids of each piece of a list."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode
         self.forget()
 
     def forget(self) -> None:
-        self.hashes, self.starts, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.pool = np.empty(0, np.uint32)
+        self.numbers = Numbers()
+        self.starts, self.lengths, self.pool = array("q", [0]), array("q", [0]), array("I", [0])
+        self.numbers[b""] = 0
 
-    def ids_of(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def ids_of(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text (unsigned 32-bit), in order."""
         group: list[bytes] = []
         size = 0
         for text in texts:
-            group.append(text.encode())
-            size += len(group[-1])
-            if size >= GROUP_BYTES:
+            data = text.encode()
+            if group and size + len(data) > GROUP_BYTES:
                 yield from self._ids_of_group(group)
                 group, size = [], 0
-        yield from self._ids_of_group(group)
+            if len(data) > GROUP_BYTES:
+                yield np.concatenate([ids for part in parts_of(data) for ids in self._ids_of_group([part])])
+            else:
+                group.append(data)
+                size += len(data)
+        if group:
+            yield from self._ids_of_group(group)
 
     def _ids_of_group(self, group: list[bytes]) -> Iterator[np.ndarray]:
         joined = b"".join(group)
@@ -62,37 +92,24 @@ class PieceMemo:
         is_start[cut_places(data)] = True
         is_start[begins] = True
         starts = np.flatnonzero(is_start)
-        hashes, lengths = self._hashes(data, starts), np.diff(starts)
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        known = np.searchsorted(self.hashes, distinct)
-        new = np.append(self.hashes, np.uint64(0))[known] != distinct
-        new[known == len(self.hashes)] = True
-        if new.any():
-            at = first[new]
-            self._learn(distinct[new], [joined[a:a + n].decode() for a, n in zip(starts[at].tolist(), lengths[at].tolist())])
-            known = np.searchsorted(self.hashes, distinct)
-        n_ids = self.lengths[known][which]
+        edges = starts.tolist()
+        pieces = map(joined.__getitem__, map(slice, edges, edges[1:]))
+        which = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(edges) - 1)
+        self._learn()
+        n_ids = np.frombuffer(self.lengths, np.int64)[which]
         ends = np.concatenate([[0], np.cumsum(n_ids)])
-        ids = self.pool[np.repeat(self.starts[known][which] - ends[:-1], n_ids) + np.arange(ends[-1])]
+        places = np.repeat(np.frombuffer(self.starts, np.int64)[which] - ends[:-1], n_ids) + np.arange(ends[-1])
+        ids = np.frombuffer(self.pool, np.uint32)[places]
         of_text = ends[np.searchsorted(starts, begins)]
+        if len(self.numbers) > MAX_PIECES:
+            self.forget()
         for a, b in zip(of_text[:-1].tolist(), of_text[1:].tolist()):
             yield ids[a:b]
-        if len(self.hashes) > MAX_PIECES:
-            self.forget()
 
-    @staticmethod
-    def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A polynomial hash, modulo 2**64, of the bytes between every two starts."""
-        powers = np.full(len(data), BASE, np.uint64).cumprod()
-        sums = np.concatenate([np.zeros(1, np.uint64), (_CODES[data] * powers).cumsum()])
-        back = np.full(len(data) + 1, INVERSE, np.uint64).cumprod()
-        return (sums[starts[1:]] - sums[starts[:-1]]) * back[starts[:-1]]
-
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        ids = self.encode(pieces)
-        lengths = np.array([len(i) for i in ids], np.int64)
-        starts = len(self.pool) + np.cumsum(lengths) - lengths
-        self.pool = np.concatenate([self.pool, np.array([i for row in ids for i in row], np.uint32)])
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes = np.insert(self.hashes, at, hashes)
-        self.starts, self.lengths = np.insert(self.starts, at, starts), np.insert(self.lengths, at, lengths)
+    def _learn(self) -> None:
+        """Encodes the new pieces."""
+        pieces, self.numbers.new = self.numbers.new, []
+        for ids in self.encode([piece.decode() for piece in pieces]) if pieces else ():
+            self.starts.append(len(self.pool))
+            self.lengths.append(len(ids))
+            self.pool.extend(ids)

@@ -79,20 +79,21 @@ def word_edits(a: list[str], b: list[str]) -> int:
 def test_near_lines_are_those_of_high_edit_similarity(spark):
     rng = random.Random(8)
     common, lines = "the of and to in".split(), []
-    for n in [5, 6, 9, 10, 14, 15, 19, 24, 40] * 3:
-        line = [rng.choice(common) if rng.random() < 0.4 else f"w{rng.randrange(300)}" for _ in range(n)]
+    per_edit = line_dedup.WORDS_PER_EDIT
+    for n in [5, 6, 19, 20, 21, 38, 39, 40, 59, 60, 85, 120] * 3:
+        line = [rng.choice(common) if rng.random() < 0.4 else "w" + chr(97 + rng.randrange(26)) + chr(97 + rng.randrange(26)) for _ in range(n)]
         lines.append(line)
-        for edits in {1, n // 5, n // 5 + 1, (n + 1) // 5}:
+        for edits in {1, n // per_edit, n // per_edit + 1, (n + 1) // per_edit}:
             changed = list(line)
             for k in range(edits):  # spread evenly, which leaves the shortest runs of equal words
                 at = min(len(changed) - 1, (2 * k + 1) * n // (2 * edits))
-                changed[at:at + 1] = rng.choice([[], [f"x{rng.randrange(99)}"], [changed[at], "of"]])
+                changed[at:at + 1] = rng.choice([[], ["x" + chr(97 + rng.randrange(26))], [changed[at], "of"]])
             lines.append(changed)
     lines = [list(x) for x in dict.fromkeys(map(tuple, lines)) if len(x) >= line_dedup.MIN_WORDS]
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j, b in enumerate(lines[:i]):
-            if word_edits(a, b) <= 0.2 * max(len(a), len(b)) and group[i] != group[j]:
+            if word_edits(a, b) <= max(len(a), len(b)) // per_edit and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     repeated = [i for i, g in enumerate(group) if g != i]
@@ -100,11 +101,20 @@ def test_near_lines_are_those_of_high_edit_similarity(spark):
     assert len(repeated) > 40 and sorted(r.doc_id for r in line_dedup.repeated_places(docs).collect()) == repeated
 
 
+def test_lines_that_say_something_else_stay(spark):
+    line = "Doctors who have tested it for many years on people of every age agree that the new drug is {} for small children and their {} pets."
+    lines = [line.format(*x) for x in (("safe", "old"), ("unsafe", "old"), ("safe", "dear"), ("safe", "2"), ("safe", "3"), ("not", "old"))]
+    docs = spark.createDataFrame([*enumerate(lines), (8, "The drug is safe for children."), (9, "The drug is unsafe for children.")],
+                                 "doc_id bigint, text string")
+    assert [r.doc_id for r in line_dedup.repeated_places(docs).collect()] == [2]
+
+
 def test_repeated_rows_count_their_lines_once(spark):
     rows = [(1, "One two three.\nFour words stand here.\nThis line has six words, no more")] * 2
     lines = line_dedup.long_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     once = line_dedup.long_lines(spark.createDataFrame([(2, "this line has six words no more")], "doc_id bigint, text string")).first()
-    assert [(r.place, r.line, r.print) for r in lines] == [(2, once.line, once.print)]
+    assert {(r.place, r.line, tuple(r.print)) for r in lines} == {(2, once.line, tuple(once.print))}
+    assert line_dedup.repeated_places(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 0
 
 
 def test_leaks_are_found_with_other_names_and_numbers(spark):
@@ -133,6 +143,15 @@ def test_items_of_numbers_and_short_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(i, i, 1.0) for i in range(4)] + [(9, 3, 1.0)]
 
 
+def test_short_and_templated_items_multiply_nothing(spark):
+    a, b = texts(2, seed=12)
+    docs = spark.createDataFrame([(1, f"{a} yes {b}"), (2, f"{a}\nYes\n{b}"), (3, f"{a} Yes. {b}"), (4, f"{a} What is 31 plus 4 in the old system? {b}")],
+                                 "doc_id bigint, text string")
+    items = [(0, "Yes")] + [(i, f"What is {i} plus {i + 1} in the old system?") for i in range(1, 400)]
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 0), (3, 0), (4, 1)]
+
+
 def test_url_rules(spark, scratch):
     urls = {"https://Www.Example.NET/en/1?x=1": ("example.net/en/", "allow"), "http://a.net/de": ("net/", "block"),
             "http://net": (None, "allow"), "x.net/": (None, "allow"), "ftp://b.example.com/de/#a": ("example.com/de/", "block"),

@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from memberlens.llm import byte_bpe, token_files
+from memberlens.llm import byte_bpe, pieces, token_files
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "\n", "  two  spaces\n\n x \t y ", "<|endoftext|> hi", "it's I'LL we've 123 4567 ½ ٣",
@@ -62,3 +62,13 @@ def test_groups_round_trip_and_damage_is_noticed(ids):
     coded.checksums[-1] = zlib.crc32(b"something else")
     with pytest.raises(ValueError):
         token_files.decode_group(coded, len(ids))
+
+
+def test_memo_tells_all_pieces_apart(monkeypatch):
+    """Long words of two letters that some polynomial hashes can't tell apart, and texts longer than a group."""
+    monkeypatch.setattr(pieces, "GROUP_BYTES", 3000)
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    mirror = word.translate(str.maketrans("ab", "ba"))
+    memo = pieces.PieceMemo(lambda parts: [list(part.encode()) for part in parts])
+    given = [word, mirror, "", "a b\nc" * 5000, "x" * 9000, f" {word} {mirror}", "\u00a0 \u3000 end "]
+    assert [bytes(ids.tolist()) for ids in memo.ids_of(given)] == [text.encode() for text in given]
