@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -145,10 +146,11 @@ def encode_texts(text: Column, rank_table: bytes) -> Column:
     """array<int>: the token ids of a text; empty for an empty or missing one."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = list(encoder_of(rank_table)[1].ids_of(t.as_py() for t in texts))
-        ends = np.cumsum([0, *map(len, found)])
-        values = np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+        values, ends = array("i"), [0]
+        for found in encoder_of(rank_table)[1].ids_of(t.as_py() for t in texts):
+            values.frombytes(found.tobytes())
+            ends.append(len(values))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32)))
 
     return ids(F.coalesce(text, F.lit("")))
 

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 
 #: Pieces remembered by a worker before it starts anew, and bytes of text handled together.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 400_000
 GROUP_BYTES = 256_000
 #: First bytes of characters that can be white space beyond ASCII; no cut is made before them.
 WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -58,8 +58,8 @@ class Numbers(dict):
 class PieceMemo:
     """Encodes texts as ids and remembers the pieces; ``encode`` gives the ids of each piece of a list."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_pieces: int = MAX_PIECES):
+        self.encode, self.max_pieces = encode, max_pieces
         self.forget()
 
     def forget(self) -> None:
@@ -101,7 +101,7 @@ class PieceMemo:
         places = np.repeat(np.frombuffer(self.starts, np.int64)[which] - ends[:-1], n_ids) + np.arange(ends[-1])
         ids = np.frombuffer(self.pool, np.uint32)[places]
         of_text = ends[np.searchsorted(starts, begins)]
-        if len(self.numbers) > MAX_PIECES:
+        if len(self.numbers) > self.max_pieces:
             self.forget()
         for a, b in zip(of_text[:-1].tolist(), of_text[1:].tolist()):
             yield ids[a:b]

@@ -127,7 +127,7 @@ def memo_of(tokenizer_json: str) -> PieceMemo:
     """The tokenizer described by a JSON text, with its memo of pieces; a worker builds them once."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
-    return PieceMemo(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return PieceMemo(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)], 1_000_000)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID) -> None:
