@@ -84,9 +84,9 @@ def _scalar(value: Any, dtype: T.DataType, name: str) -> Any:
             if isinstance(value, float):
                 value = repr(value)
             d = Decimal(str(value).strip())
-            if not d.is_finite():
+            if not d.is_finite() or abs(d.adjusted()) > 18 or len(d.as_tuple().digits) > 19:
                 raise ValueError
-            return d
+            return Decimal(f"{d:f}")
         if isinstance(dtype, T.DateType):
             if isinstance(value, dt.date):
                 return value
@@ -121,24 +121,26 @@ def _bounds(value: Any, dtype: T.DataType, name: str) -> tuple[Any, Any]:
 
 
 def _element_test(tag: Tag, dtype: T.DataType, name: str):
-    """A function from an element Column to the clause's boolean Column."""
+    """A function from an element Column to the clause's boolean Column.
+
+    Amounts are compared with the value as given, not rounded to the column's scale.
+    """
     kind = tag.type
+    literal = lambda v: F.lit(v) if isinstance(dtype, T.DecimalType) else F.lit(v).cast(dtype)
+    if kind.startswith("range") and isinstance(dtype, T.StringType):
+        raise TagError(f"range on text column {name!r}")
     if kind in ("match", "notMatch"):
         v = _scalar(tag.value, dtype, name)
-        return lambda x: x == F.lit(v).cast(dtype)
+        return lambda x: x == literal(v)
     if kind == "rangeBoth":
         lo, hi = _bounds(tag.value, dtype, name)
-        return lambda x: (x >= F.lit(lo).cast(dtype)) & (x <= F.lit(hi).cast(dtype))
+        return lambda x: (x >= literal(lo)) & (x <= literal(hi))
     if kind == "rangeGte":
-        if isinstance(dtype, T.StringType):
-            raise TagError(f"range on text column {name!r}")
         v = _scalar(tag.value, dtype, name)
-        return lambda x: x >= F.lit(v).cast(dtype)
+        return lambda x: x >= literal(v)
     if kind == "rangeLte":
-        if isinstance(dtype, T.StringType):
-            raise TagError(f"range on text column {name!r}")
         v = _scalar(tag.value, dtype, name)
-        return lambda x: x <= F.lit(v).cast(dtype)
+        return lambda x: x <= literal(v)
     if kind == "exists":
         return lambda x: x.isNotNull()
     raise TagError(f"unknown tag type {kind!r}")

@@ -7,7 +7,7 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.functions import tags as tagfn
-from memberlens.operators import audience
+from memberlens.operators import allocation, audience
 from memberlens.plans import profiles
 from memberlens.schemas import PROFILE
 from memberlens.sources.tables import Sources
@@ -58,6 +58,12 @@ def batch_audiences(spark: SparkSession, source_dir: str, requests: dict | None
     return stored
 
 
+def campaign_allocation(spark: SparkSession, source_dir: str, campaigns: Iterable = allocation.DEFAULT_CAMPAIGNS) -> DataFrame:
+    """Members divided among competing campaigns in order of priority, the best customers first."""
+    campaigns = allocation.checked(campaigns, PROFILE)
+    return allocation.allocate_members(profiles.stored_profile(spark, source_dir), campaigns)
+
+
 def audience_text_match(spark: SparkSession, source_dir: str, match_words=("courier", "late"),
                         excluded_words=()) -> DataFrame:
     """Members whose feedback text shares a word with the query and none with the excluded words."""

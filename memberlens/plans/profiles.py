@@ -4,7 +4,6 @@ tag it, and select audiences from it."""
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,34 +14,17 @@ from memberlens.operators.profile import build_member_profile
 from memberlens.plans.storage import VersionedTable
 from memberlens.schemas import PROFILE
 from memberlens.session import table_path
-from memberlens.sources.tables import CATALOG, Sources, read_source, table_location
+from memberlens.sources.tables import Sources, input_fingerprint
 
 PROFILE_TABLE = "member_profile"
 PROFILE_INPUTS = ("member", "sales_order", "order_item", "coupon", "coupon_claim", "delivery", "feedback")
 
 
-def _fingerprint(spark: SparkSession, source_dir: str, names=PROFILE_INPUTS) -> str:
-    """Paths, sizes and modification times of the input files: changes when any input does."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    paths = {n: [table_location(source_dir, n)] for n in names}
-    if source_dir.startswith(CATALOG):
-        paths = {n: read_source(spark, source_dir, n).inputFiles() for n in names}
-    for path in (p for n in names for p in paths[n]):
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        files = p.getFileSystem(conf).listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
-
-
 def store_member_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the profile from the sources and store it, replacing the previous version."""
     table = VersionedTable(spark, table_path(spark, PROFILE_TABLE))
     profile = build_member_profile(**Sources(spark, source_dir).profile_inputs())
-    table.commit(profile, meta={"inputs": _fingerprint(spark, source_dir)})
+    table.commit(profile, meta={"inputs": input_fingerprint(spark, source_dir, PROFILE_INPUTS)})
     return table.read(PROFILE)
 
 
@@ -50,7 +32,7 @@ def stored_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored profile, rebuilt first when it was built from other input files."""
     table = VersionedTable(spark, table_path(spark, PROFILE_TABLE))
     current = table.current()
-    if current is None or current.get("inputs") != _fingerprint(spark, source_dir):
+    if current is None or current.get("inputs") != input_fingerprint(spark, source_dir, PROFILE_INPUTS):
         return store_member_profile(spark, source_dir)
     return table.read(PROFILE)
 

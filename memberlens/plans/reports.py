@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.functions import dates
-from memberlens.operators import events, identity, marketing, members, sales, search, shops, timeline, trends
+from memberlens.operators import attribution, events, identity, marketing, members, sales, search, shops, timeline, trends
 from memberlens.plans.storage import VersionedTable
 from memberlens.session import table_path
 from memberlens.sources.search_log import parse_lines
@@ -209,3 +209,23 @@ def shop_demand_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date =
 def abandoned_carts(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     s = Sources(spark, source_dir)
     return marketing.abandoned_carts(s.member, s.behavior, s.sales_order, as_of)
+
+
+def order_attribution(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Completed orders and revenue by the app contacts and coupons that came before them."""
+    s = Sources(spark, source_dir)
+    return attribution.order_attribution(s.sales_order, s.behavior, s.coupon_claim, days)
+
+
+def coupon_uplift(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, valid_days: int = 8) -> DataFrame:
+    """Extra buyers of each gift coupon, against similar members without one."""
+    s = Sources(spark, source_dir)
+    return attribution.coupon_uplift(s.member, s.sales_order, s.coupon_claim, as_of, valid_days)
+
+
+def search_suggestions(spark: SparkSession, source_dir: str, k: int = 10, longest: int = 20,
+                       min_searchers: int = 2) -> DataFrame:
+    """Store the completions to show for each beginning of a query, replacing the previous table."""
+    table = VersionedTable(spark, table_path(spark, "search_suggestions"))
+    table.commit(search.search_suggestions(query_normalized_counts(spark, source_dir), k, longest, min_searchers))
+    return table.read()

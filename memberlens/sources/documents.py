@@ -12,10 +12,10 @@ from memberlens.functions.text import words
 from memberlens.plans.storage import VersionedTable
 
 
-def write_documents(df: DataFrame, table: VersionedTable) -> str:
+def write_documents(df: DataFrame, table: VersionedTable, meta: dict | None = None) -> str:
     """Store every row as one JSON document (NULL columns left out); returns the folder."""
     record = table.commit_with(lambda path: df.write.mode("errorifexists").option(
-        "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path))
+        "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path), meta)
     return f"{table.path}/{record['version_dir']}"
 
 

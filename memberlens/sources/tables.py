@@ -6,6 +6,8 @@ for the catalog tables ``<database>.<table>``. Every job takes either.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,23 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_location(source_dir, name))
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> str:
+    """Paths, sizes and modification times of the input files: changes when any input does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    paths = {n: [table_location(source_dir, n)] for n in names}
+    if source_dir.startswith(CATALOG):
+        paths = {n: read_source(spark, source_dir, n).inputFiles() for n in names}
+    for path in (p for n in names for p in paths[n]):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        files = p.getFileSystem(conf).listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
+
+
 def register_source_folder(spark: SparkSession, source_dir: str, database: str,
                            names: tuple[str, ...] = tuple(SOURCE_TABLES)) -> str:
     """Make a folder's tables known to the catalog as ``<database>.<table>``, without copying; returns the source.

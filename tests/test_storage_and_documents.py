@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from memberlens.plans import merges
 from memberlens.plans.storage import VersionedTable
+from memberlens.session import table_path
 from memberlens.schemas import FEEDBACK, MEMBER
 from memberlens.sources import documents
 from memberlens.sources.tables import read_source
@@ -126,3 +127,14 @@ def test_failed_table_copy_keeps_its_previous_copy(spark):
     second = {r.table_name: r.rows_copied for r in import_snapshot(spark, {"A": spark.range(7), "b": broken}, root).collect()}
     assert second == {"a": 7, "b": None}
     assert VersionedTable(spark, f"{root}/b").read().count() == 5
+
+
+def test_a_second_search_reads_the_documents_of_the_first(spark, odd, sf001):
+    from memberlens.plans import warehouse
+    stored = VersionedTable(spark, table_path(spark, warehouse.FEEDBACK_DOCUMENTS))
+    warehouse.search_documents(spark, odd)
+    version = stored.current()["version"]
+    warehouse.search_documents(spark, odd, words=("late",))
+    assert stored.current()["version"] == version
+    warehouse.search_documents(spark, sf001)
+    assert stored.current()["version"] == version + 1

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from memberlens.functions import tags as tag_clauses
 from memberlens.functions.tags import TagError, validate
 from memberlens.operators import audience
 from memberlens.schemas import PROFILE
@@ -125,3 +126,17 @@ def test_cursor_pages_equal_offset_pages(spark, sf001):
         by_cursor += page
         after = (page[-1][2], page[-1][0]) if page else after
     assert by_cursor == by_offset and len(by_offset) == 1000
+
+
+def test_amounts_are_compared_with_bounds_as_given(spark):
+    p = spark.createDataFrame([(1, Decimal("10.00")), (2, Decimal("10.01"))], "member_id bigint, order_money decimal(20,2)")
+    hits = lambda value, kind: [r.member_id for r in p.where(tag_clauses.match_column(
+        tag_clauses.Tag("order_money", value, kind), p.schema)).orderBy("member_id").collect()]
+    assert hits("10.004", "rangeGte") == [2] and hits("10.004", "rangeLte") == [1]
+    assert hits("10.004-10.009", "rangeBoth") == [] and hits("10.004", "match") == [] and hits("10", "match") == [1]
+
+
+def test_ranges_over_text_are_rejected():
+    for value, kind in (("1", "rangeGte"), ("1", "rangeLte"), ("1-2", "rangeBoth")):
+        with pytest.raises(TagError):
+            validate([("phone", value, kind)], PROFILE)
