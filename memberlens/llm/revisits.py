@@ -62,13 +62,16 @@ def resolve_revisits(records: DataFrame, period_seconds: int = PERIOD_SECONDS) -
              .withColumn("period", period)
              .withColumn("response", F.when((F.col("kind") == "response") & F.col("time").isNotNull(), response)))
 
+    placeable = F.col("canonical_url").isNotNull() & F.col("time").isNotNull()
+    placed, unplaced = found.where(placeable), found.where(~placeable & (F.col("kind") == "revisit"))
     place = Window.partitionBy("canonical_url")
-    carried = found.groupBy("canonical_url", "period").agg(F.max("response").alias("last")).withColumn(
+    carried = placed.groupBy("canonical_url", "period").agg(F.max("response").alias("last")).withColumn(
         "carried", F.max("last").over(place.orderBy("period").rowsBetween(Window.unboundedPreceding, -1))).drop("last")
     in_period = Window.partitionBy("canonical_url", "period").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
-    matched = (found.withColumn("near", F.max("response").over(in_period)).where("kind = 'revisit'")
+    matched = (placed.withColumn("near", F.max("response").over(in_period)).where("kind = 'revisit'")
                .join(carried, ["canonical_url", "period"], "left")
                .withColumn("stored", F.coalesce("near", "carried"))
+               .unionByName(unplaced, allowMissingColumns=True)
                .withColumn("stored_headers", F.map_from_entries("stored.entries")))
     outcome = F.when(F.col("stored").isNull(), "no response").when(validators_agree(), "resolved").otherwise("changed")
     return matched.withColumn("outcome", outcome).select(

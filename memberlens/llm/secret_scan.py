@@ -12,6 +12,7 @@ Spans are in characters, end exclusive. Everything is a column expression over o
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,8 @@ WINDOW = 20
 SHORTEST = 16
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
-SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
+#: Arrays are added up in slices of this many numbers.
+SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -59,23 +61,35 @@ ALLOWED = (r"(?i)example|sample|placeholder|changeme|your[_-]|x{6,}|^[0-9_/=+-]+
            r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^([a-z]+|[0-9]{1,4})([/_-]([a-z]+|[0-9]{1,4}))+$")
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of each number and all before it, as an array; its neutral element must be 0.
+
+    Each step of a fold copies the array so far. The numbers are therefore folded in slices, then the slices' last values,
+    which keeps long arrays cheap.
+    """
+    def fold(values: Column) -> Column:
+        return F.aggregate(values, F.array().cast("array<int>"), lambda done, v: F.concat(
+            done, F.array(combine(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), v))))
+
+    def joined(slices: Column) -> Column:
+        ends = fold(F.transform(slices, lambda s: F.element_at(s, -1)))
+        return let(ends, lambda ends: F.flatten(F.transform(slices, lambda s, i: F.when(i == 0, s).otherwise(
+            F.transform(s, lambda v: combine(F.get(ends, i - 1), v))))))
+
+    cut = lambda ns: F.transform(F.sequence(F.lit(1), F.size(ns), F.lit(SLICE)), lambda at: fold(F.slice(ns, at, F.lit(SLICE))))
+    return let(numbers, lambda ns: F.when(F.size(ns) == 0, ns).when(F.size(ns) <= SLICE, fold(ns)).otherwise(let(cut(ns), joined)))
+
+
 def _located(text: Column, pattern: str) -> Column:
     """array<struct<start, end, found>>: the leftmost non-overlapping matches of ``pattern``."""
     def of_matches(found: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-        step = lambda state, pair: let(state["at"] + pair["gap"], lambda start: F.struct(
-            (start + F.length(pair["found"])).alias("at"),
-            F.concat(state["spans"], F.array(F.struct(
-                start.alias("start"), (start + F.length(pair["found"])).alias("end"), pair["found"].alias("found")))
-            ).alias("spans")))
-        pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found,
-                           lambda g, m: F.struct(g.alias("gap"), m.alias("found")))
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(located).alias("spans"))
-        return F.aggregate(pairs, begin, step, lambda state: state["spans"])
-
-    located = "array<struct<start: int, end: int, found: string>>"
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        ends = running(F.zip_with(gaps, found, lambda g, m: F.length(g) + F.length(m)), lambda a, b: a + b)
+        return F.zip_with(ends, found, lambda end, m: F.struct(
+            (end - F.length(m)).alias("start"), end.alias("end"), m.alias("found")))
+
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
-        F.size(found) == 0, F.array().cast(located)).otherwise(of_matches(found)))
+        F.size(found) == 0, F.array().cast("array<struct<start: int, end: int, found: string>>")).otherwise(of_matches(found)))
 
 
 def max_window_bits(string: Column, alphabet: str, window: int = WINDOW) -> Column:
@@ -145,11 +159,16 @@ def secret_spans(text: Column) -> Column:
     long_enough = lambda m: F.length(F.regexp_extract(m["found"], "^" + ASSIGNMENT, 2)) >= MIN_SECRET_CHARS
     known = F.concat(spans("assign", ASSIGNMENT, long_enough), spans("access", ACCESS_KEY), spans("hex", HEX_STRING))
 
-    def with_random(known: Column) -> Column:
-        apart = lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        return F.array_sort(F.concat(known, spans("entropy", CANDIDATE, lambda m: looks_random(m["found"]) & apart(m))))
+    random = spans("entropy", CANDIDATE, lambda m: looks_random(m["found"]))
+
+    def apart(found: Column) -> Column:
+        """The sorted spans without random ones that overlap a known span: one that began earlier, or the very next."""
+        known_end = running(F.transform(found, lambda s: F.when(s["kind"] == "entropy", 0).otherwise(s["end"])), F.greatest)
+        return let(known_end, lambda reach: F.filter(found, lambda s, i: (s["kind"] != "entropy") | (
+            (F.get(reach, i) <= s["start"]) & (F.coalesce(F.get(found, i + 1)["start"], s["end"]) >= s["end"]))))
 
-    return let(known, with_random)
+    return let(random, lambda random: F.when(F.size(random) == 0, F.array_sort(known)).otherwise(
+        let(F.array_sort(F.concat(known, random)), apart)))
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:

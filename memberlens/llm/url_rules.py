@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,12 +93,12 @@ def judge_urls(urls: DataFrame, rules: list[Rule]) -> DataFrame:
 
     @F.pandas_udf("rule string, action string")
     def longest_fit(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        compiled = {r: re.compile(r.regex, re.DOTALL) for r in order}
+        compiled = cache(lambda rule: re.compile(rule.regex, re.DOTALL))  # only rules that some URL fetches
         for hosts, paths in parts:
             found = []
             for url in hosts + paths:
                 tokens = {"", *TOKEN_BREAKS.split(url.lower())}
-                fits = [r for t in tokens if t in index for r in index[t] if compiled[r].match(url)]
+                fits = [r for t in tokens if t in index for r in index[t] if compiled(r).match(url)]
                 best = min(fits, key=lambda r: (-len(r.pattern), order[r]), default=None)
                 found.append((best.pattern, best.action) if best else (None, None))
             yield pd.DataFrame(found, columns=["rule", "action"])

@@ -119,3 +119,23 @@ def test_random_tokens_of_every_alphabet_are_found(spark):
     words = ["internationalisation2", "AAAAAAAAAAAAAAAA1111", "section-12/chapter-3/page-4", "2026-01-01_2026-12-31"]
     judged = spark.createDataFrame([(w,) for w in words], "w string").select(secret_scan.looks_random(F.col("w")).alias("r"))
     assert not any(r.r for r in judged.collect())
+
+
+def test_spans_of_long_texts_equal_a_plain_search(spark):
+    # Invented hashes, tokens and assignments whose values cover several tokens, thousands in one text.
+    rng = random.Random(5)
+    chars = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    token = lambda: "".join(rng.choices(chars, k=24)) + "7q"
+    makers = [lambda: "%032x" % rng.getrandbits(128), token, lambda: f"secret={token()}.{token()}.{token()}", lambda: "plain words"]
+    texts = [" ".join(rng.choice(makers)() for _ in range(n)) for n in (0, 1, 2, 3, 255, 256, 257, 9_000)]
+    pattern, found = re.compile(secret_scan.CANDIDATE), {}
+    candidates = [(i, m.start(), m.end(), m[0]) for i, t in enumerate(texts) for m in pattern.finditer(t)]
+    judged = spark.createDataFrame(candidates, "doc int, start int, end int, token string").where(
+        secret_scan.looks_random(F.col("token"))).collect()
+    for i, text in enumerate(texts):
+        known = [(m.start(), m.end()) for p in (secret_scan.ASSIGNMENT, secret_scan.HEX_STRING) for m in re.finditer(p, text)]
+        covered = {at for start, end in known for at in range(start, end)}
+        found[i] = sorted(known + [(r.start, r.end) for r in judged if r.doc == i and covered.isdisjoint(range(r.start, r.end))])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc int, text string").select(
+        "doc", secret_scan.secret_spans(F.col("text")).alias("spans")).collect()
+    assert {r.doc: sorted((s.start, s.end) for s in r.spans) for r in rows} == found
