@@ -1,17 +1,17 @@
 """Line deduplication across a collection: of lines that are equal or nearly so, one occurrence stays.
 
 Lines are compared in normal form: lower-case words without punctuation. Equal lines are found by hash.
-Nearly equal ones are those whose edit similarity, counted in words, is high enough. An edit changes two
-pairs of neighbouring words at most, so two such lines have most of their pairs in common, and one at least
-among the rarest few of each (prefix filter). Lines meet in a bucket for each of their rarest pairs, which
-misses none. Buckets are cut into cells of bounded size in which every two parts meet, and a cell yields
-connected groups, not pairs; groups of all cells are then connected with each other. Lines of a group that differ
-in a number or a negation say different things and are told apart again. The first occurrence by document stays.
+Nearly equal ones are those whose edit similarity, counted in words, is high enough. So few edits leave a long run
+of words whole, and two such lines have a window of eight words or more in common. Lines meet in a bucket for each
+of a few windows, chosen so that none of these pairs is missed (see :func:`windows`). Buckets are cut
+into cells of bounded size in which every two parts meet, and a cell yields connected groups, not pairs; groups of
+all cells are then connected with each other. Lines of a group that differ in a number or a negation say different
+things and are told apart again. The first occurrence by document stays.
 """
 
 from __future__ import annotations
 
-import math
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ PART_ROWS = 200
 #: Words are told apart by numbers below this, which also fit the range of characters from FIRST_CHARACTER.
 CODES = 20_000
 FIRST_CHARACTER = 0x4E00
+#: Positions whose differences take every value up to the index.
+RULERS = [(0,), (0, 1), (0, 1, 3), (0, 1, 3), (0, 1, 4, 6)]
+#: Lines of this many words, and the shorter partners they can have, are found by runs of 18 words.
+LONG = WORDS_PER_EDIT * (2 * len(RULERS) - 1)
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\xA0\xAB\xBB]+"
 #: What must be the same in repeats: numbers, negations, and which words have a prefix that can negate them.
 DECISIVE = r"[0-9]|^(no|not|nor|never|none|without|cannot|t|non|ne|pas|sans|jamais|aucune?|ni|nicht|nie|ohne|weder|kein.*)$|[不没無无非未]"
@@ -47,27 +51,38 @@ def long_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.size("l.print") >= MIN_WORDS).select("doc_id", "row", "l.*")
 
 
-def rarity_levels(prints: DataFrame) -> Column:
-    """An array with the frequency of each word number, on a logarithmic scale."""
-    counts = dict(prints.select(F.explode("print").alias("code")).groupBy("code").count().collect())
-    levels = ",".join(str(round(8 * math.log2(1 + counts.get(code, 0)))) for code in range(CODES))
-    return F.split(F.lit(levels), ",").cast("array<int>")
+def windows(n: int) -> list[tuple[int, int, int]]:
+    """(start, size, kind): windows of a line of ``n`` words; two near lines have one of the same kind and words.
 
-
-def rare_pairs(words: Column, levels: Column) -> Column:
-    """The rarest pairs of neighbouring words, as many as it takes for any two near lines to share one.
-
-    Of the n - 1 pairs of the longer line, all but two per edit are in the other line too. The other line
-    may be shorter by a word and still be allowed the edits of the longer one, hence one pair more.
-    All lines must order pairs alike; that rare ones come first only keeps buckets small.
+    Let k be the edits that the longer line of a pair is allowed, and cut k + 1 spans from its words. Then for some j, span j
+    is whole with j edits before it and k - j after it. Counted from the nearer end of the line, its words stand min(j, k - j)
+    places apart at most in the two lines, and windows that start at the marks of a ruler meet at such a distance.
+    Spans depend on the length of the longer line in steps of five words, so a line may take part in several steps.
+    """
+    found = []
+    for longest in range(WORDS_PER_EDIT, LONG, 5):
+        k = longest // WORDS_PER_EDIT
+        if longest - k <= n < longest + 5:
+            span = longest // (k + 1)
+            for j in range(k + 1):
+                ruler = RULERS[min(j, k - j)]
+                start = j * span if 2 * j <= k else n - (k + 1 - j) * span
+                found += [(start + mark, span - ruler[-1], longest * 100 + j) for mark in ruler]
+    return found
+
+
+def window_keys(words: Column) -> Column:
+    """Hashes of a few windows of a line, of which any two near lines share one at least.
+
+    Two near lines of which one is very long share a run of 18 words, and so the smallest hash of its nine windows of ten words.
     """
-    def number(i: Column) -> Column:
-        a, b = F.get(words, i), F.get(words, i + 1)
-        return (F.get(levels, a) + F.get(levels, b)).cast("long") * CODES**2 + a.cast("long") * CODES + b
-
     n = F.size(words)
-    enough = F.floor(n / WORDS_PER_EDIT).cast("int") * 2 + 1 + (n % WORDS_PER_EDIT == WORDS_PER_EDIT - 1).cast("int")
-    return F.array_distinct(F.slice(F.sort_array(F.transform(F.sequence(F.lit(0), n - 2), number)), F.lit(1), enough))
+    table = F.from_json(F.lit(json.dumps([windows(i) for i in range(LONG)])), "array<array<array<int>>>")
+    few = F.transform(F.get(table, n), lambda w: F.xxhash64(w[2], F.slice(words, w[0] + 1, w[1])))
+    hashes = F.transform(F.sequence(F.lit(1), n - 9), lambda i: F.xxhash64(F.slice(words, i, 10)))
+    smallest = let(hashes, lambda hs: F.transform(F.sequence(F.lit(1), n - 17), lambda i: F.array_min(F.slice(hs, i, 9))))
+    return F.array_distinct(F.when(n < LONG - LONG // WORDS_PER_EDIT, few).when(n >= LONG, smallest).otherwise(
+        F.concat(few, smallest)))
 
 
 def groups_in(members: Column) -> Column:
@@ -89,7 +104,7 @@ def groups_in(members: Column) -> Column:
 def near_line_groups(prints: DataFrame) -> DataFrame:
     """(node, root): of the distinct lines in ``prints``, those that have a near partner, and the smallest hash of their group."""
     prints = prints.where(F.size("print") >= WORDS_PER_EDIT - 1)  # shorter ones allow no edit
-    keyed = prints.select("line", F.explode(rare_pairs(F.col("print"), rarity_levels(prints))).alias("bucket"))
+    keyed = stored(prints.select("line", F.explode(window_keys(F.col("print"))).alias("bucket")), "line-windows")
     shared = stored(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-buckets")
     split = keyed.join(broadcast_if_small(shared), "bucket").withColumn(
         "parts", F.ceil(F.col("n") / PART_ROWS).cast("int")).withColumn(
@@ -104,8 +119,8 @@ def near_line_groups(prints: DataFrame) -> DataFrame:
         F.xxhash64("lines").alias("cell"), F.explode("lines").alias("line")), "line-cells")
     # One character per word, so that edits are counted in words.
     characters = F.array_join(F.transform("print", lambda c: F.hex(c + FIRST_CHARACTER)), "")
-    strings = prints.select("line", F.decode(F.unhex(characters), "UTF-16BE").alias("words"))
-    members = placed.join(strings, "line").groupBy("cell").agg(F.collect_list(F.struct("line", "words")).alias("members"))
+    members = placed.join(prints, "line").groupBy("cell").agg(F.collect_list(F.struct(
+        "line", F.decode(F.unhex(characters), "UTF-16BE").alias("words"))).alias("members"))
     groups = members.select(F.explode(groups_in(F.col("members"))).alias("g")).where(F.size("g") > 1)
     return connected_components(groups.select(F.explode("g.line").alias("a"), F.array_min("g.line").alias("b")))
 

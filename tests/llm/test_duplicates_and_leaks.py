@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from memberlens.llm import decontaminate, line_dedup, simhash, url_rules
 from memberlens.llm.revisits import resolve_revisits
@@ -101,6 +102,15 @@ def test_near_lines_are_those_of_high_edit_similarity(spark):
     assert len(repeated) > 40 and sorted(r.doc_id for r in line_dedup.repeated_places(docs).collect()) == repeated
 
 
+def test_lines_meet_for_a_shared_run_not_for_shared_pairs(spark):
+    blocks = [[f"b{b}w{i}" for i in range(7)] for b in range(8)]
+    line, backwards = sum(blocks, []), sum(blocks[::-1], [])
+    edited = [*line[:20], "other", *line[21:40], *line[41:]]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate((line, backwards, edited))], "doc_id bigint, text string")
+    keys = {r.doc_id: set(r.k) for r in line_dedup.long_lines(docs).withColumn("k", line_dedup.window_keys(F.col("print"))).collect()}
+    assert keys[0] & keys[2] and not keys[0] & keys[1]
+
+
 def test_lines_that_say_something_else_stay(spark):
     line = "Doctors who have tested it for many years on people of every age agree that the new drug is {} for small children and their {} pets."
     lines = [line.format(*x) for x in (("safe", "old"), ("unsafe", "old"), ("safe", "dear"), ("safe", "2"), ("safe", "3"), ("not", "old"))]
