@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from memberlens.operators.profile import build_member_profile
 from memberlens.sources.search_log import parse_lines
 from memberlens.sources.tables import Sources, read_source
-from memberlens.streaming.behavior import stream_behavior_dedupe, stream_funnel_stage_counts
+from memberlens.streaming.behavior import _emitted_copies, stream_behavior_dedupe, stream_funnel_stage_counts
 from memberlens.streaming.orders import stream_daily_orders
 from memberlens.streaming.profile import stream_profile_refresh
 from memberlens.streaming.search import stream_hit_rate, stream_query_counts
@@ -132,6 +132,15 @@ def test_profile_refresh_with_facts_before_their_members(spark, odd, fresh_dir):
     same(got, build_member_profile(**Sources(spark, odd).profile_inputs()))
 
 
+def test_copies_are_judged_by_the_last_emitted_one(spark):
+    columns = "at bigint, event_id bigint, member_id bigint, stage string, event_time timestamp_ntz, client_time string, received_at timestamp_ntz"
+    copy = lambda event, at: (at, event, at, None, None, None, None)  # the member says which copy it is
+    rows = [(None, [copy(1, t) for t in (0, 6, 10, 11, 20, 22)]), (5, [copy(2, t) for t in (15, 16, 26)]), (None, [copy(3, None)])]
+    copies = spark.createDataFrame(rows, f"last bigint, copies array<struct<{columns.replace(' ', ':').replace(',:', ',')}>>")
+    assert sorted((r.event_id, r.member_id) for r in _emitted_copies(copies, 10).collect() if r.event_id < 3) == [
+        (1, 0), (1, 11), (1, 22), (2, 16)]
+
+
 def test_behavior_dedupe_survives_a_restart(spark, odd, fresh_dir):
     # Made-up redeliveries two days later, split across a stop and a restart.
     b = read_source(spark, odd, "behavior")
