@@ -9,9 +9,9 @@ region only if their whole signature agrees well enough with another one there.
 set against set over all their shingles, and yields links that connect each of its groups, not all pairs. Copies with
 equal sets are reduced to one before.
 
-Two sets with similarity s meet in a tree with probability s ** length of the prefix. At s = 0.8 and ten
-trees, 1 pair in 28,000 is missed, and in places so crowded that the prefix has five values, 1 in 53; groups
-there have many more links than they need.
+Longer prefixes part some sets that are alike. So where many sets share two values, a second pass compares all of them
+that the first one has not connected yet. Two sets with similarity s share two values in a tree with probability
+s ** 2. At s = 0.8 and ten trees, 1 pair in 28,000 is missed, however crowded its place is.
 """
 
 from __future__ import annotations
@@ -81,8 +81,10 @@ def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", row_key().alias("row"), of_texts(text).alias("s")).select("doc_id", "row", "s.*")
 
 
-def regions(signatures: DataFrame, max_rows: int = REGION_ROWS) -> DataFrame:
-    """(node, region): which sets are compared with each other, from (node, signature) rows.
+def regions(signatures: DataFrame, max_rows: int = REGION_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(node, region): which sets are compared with each other, from (node, signature) rows; and the crowded regions.
+
+    The latter, also (node, region), are those of more than ``max_rows`` sets that share the first values; see :func:`between_groups`.
 
     A region of more than ``max_rows`` sets that share a tree's whole signature, and so are nearly equal, is dealt into
     parts at random. The set with the smallest node is in every part and connects them, as do the other trees.
@@ -90,7 +92,7 @@ def regions(signatures: DataFrame, max_rows: int = REGION_ROWS) -> DataFrame:
     own = F.substring(F.col("signature"), F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * DEPTH))
     crowded = (signatures.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
                .select("node", "tree", own.alias("own")))
-    found = []
+    found, first_crowded = [], None
     for depth in range(FIRST_DEPTH, DEPTH + 1):
         keyed = crowded.select("node", "tree", "own", F.xxhash64(
             "tree", F.lit(depth), F.substring("own", 1, 2 * depth)).alias("region"))
@@ -98,13 +100,33 @@ def regions(signatures: DataFrame, max_rows: int = REGION_ROWS) -> DataFrame:
         sized = stored(keyed.join(sizes, "region"), "regions")
         found.append(sized.where(F.col("n") <= max_rows).select("node", "region"))
         crowded = sized.where(F.col("n") > max_rows)
+        first_crowded = first_crowded or crowded.select("node", "region")
         if crowded.isEmpty():
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found), first_crowded
     parts = F.ceil(F.col("n") / max_rows).cast("int")
     part = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("node", "tree"), parts).cast("int")))
     dealt = crowded.select("node", "region", F.explode(part).alias("part"))
-    return reduce(DataFrame.union, found).union(dealt.select("node", F.xxhash64("region", "part")))
+    return reduce(DataFrame.union, found).union(dealt.select("node", F.xxhash64("region", "part"))), first_crowded
+
+
+def between_groups(crowded: DataFrame, groups: DataFrame, max_rows: int = REGION_ROWS) -> DataFrame:
+    """(node, region): regions of at most ``max_rows`` sets or so, in which every two sets of a crowded region meet
+    that are in different groups.
+
+    ``groups`` has node and root of the sets connected so far. The largest group of a crowded region is not compared with itself.
+    """
+    rooted = stored(crowded.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "crowded-regions")
+    sizes = rooted.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("region").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("in_main"), F.sum("n").alias("n"))
+    parts = lambda n: F.ceil(n * 2 / max_rows).cast("int")
+    others = parts(F.col("n") - F.col("in_main"))
+    dealt = rooted.join(sizes.where("n > in_main").withColumns({"others": others, "mains": parts(F.col("in_main"))}), "region")
+    draw = lambda n: F.pmod(F.xxhash64("node", "region"), n).cast("int")
+    part = F.when(F.col("root") == F.col("main"), F.col("others") + draw(F.col("mains"))).otherwise(draw(F.col("others")))
+    met = F.when(F.col("root") == F.col("main"), F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    return dealt.withColumn("part", part).select("node", "region", "part", F.explode(F.sequence(F.lit(0), met - 1)).alias("other")).select(
+        "node", F.xxhash64("region", F.least("part", "other"), F.greatest("part", "other")).alias("region"))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[int, int]]:
@@ -129,19 +151,18 @@ def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tupl
             left = left[~near]
 
 
-def by_region(batches: Iterator[pa.RecordBatch], value: str) -> Iterator[tuple[int, list[int], list[bytes]]]:
-    """Each region of batches sorted by region, with its nodes and their ``value``."""
-    region, nodes, values = None, [], []
+def by_region(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """Each region of batches sorted by region, with the values of each of ``columns``."""
+    region, rows = None, []
     for batch in batches:
-        for at, node, item in zip(*(batch[c].to_pylist() for c in ("region", "node", value))):
-            if at != region and nodes:
-                yield region, nodes, values
-                nodes, values = [], []
+        for at, *row in zip(*(batch[c].to_pylist() for c in ("region", *columns))):
+            if at != region and rows:
+                yield region, *zip(*rows)
+                rows = []
             region = at
-            nodes.append(node)
-            values.append(item)
-    if nodes:
-        yield region, nodes, values
+            rows.append(row)
+    if rows:
+        yield region, *zip(*rows)
 
 
 def number_rows(names: list[str], rows: Iterator[tuple[int, int]], size: int = 100_000) -> Iterator[pa.RecordBatch]:
@@ -151,7 +172,7 @@ def number_rows(names: list[str], rows: Iterator[tuple[int, int]], size: int = 1
 
 
 def promising(placed: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``placed`` (node, region, signature) that agree with another one of their region on most MinHash values.
+    """The rows of ``placed`` (node, region, signature, root) that agree with one of another root in their region on most MinHash values.
 
     Two sets of exactly ``percent`` % are asked to agree on three quarters of the values to be expected, 4.5 standard
     deviations less, so one such pair in 300,000 is lost in a tree.
@@ -160,10 +181,11 @@ def promising(placed: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, int]]:
-            for region, nodes, signatures in by_region(batches, "signature"):
+            for region, nodes, signatures, roots in by_region(batches, "node", "signature", "root"):
                 values = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(nodes), -1)
-                for node, own in zip(nodes, values):
-                    if ((values == own).sum(axis=1) >= least).sum() > 1:
+                roots = np.array(roots)
+                for node, own, root in zip(nodes, values, roots):
+                    if ((values == own).sum(axis=1) >= least)[roots != root].any():
                         yield node, region
         yield from number_rows(["node", "region"], rows())
 
@@ -174,7 +196,7 @@ def near_links(members: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(a, b): links between the nodes of ``members`` (node, region, hashes) that connect the groups of each region."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, int]]:
-            for _, nodes, hashes in by_region(batches, "hashes"):
+            for _, nodes, hashes in by_region(batches, "node", "hashes"):
                 if len(nodes) > 1:
                     for i, j in linked_sets([np.frombuffer(h, np.uint64) for h in hashes], percent):
                         yield nodes[i], nodes[j]
@@ -201,11 +223,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.any_value("signature").alias("signature")),
         "distinct-sets").withColumn("node", node)
     signatures = distinct.select("node", "signature")
-    placed = stored(promising(regions(signatures, region_rows).join(signatures, "node"), percent), "placed")
-    shown = distinct.join(placed.select("node").distinct(), "node").select("node", F.col("first.row").alias("row"))
-    texts = docs.select(row_key().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    whole = stored(texts.join(shown, "row").dropDuplicates(["node"]).select("node", hashes_of("text").alias("hashes")), "whole-sets")
-    groups = connected_components(near_links(placed.join(whole, "node"), percent))
+
+    def links_in(placed: DataFrame) -> DataFrame:
+        placed = stored(promising(placed, percent), "placed")
+        shown = distinct.join(placed.select("node").distinct(), "node").select("node", F.col("first.row").alias("row"))
+        texts = docs.select(row_key().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+        whole = stored(texts.join(shown, "row").dropDuplicates(["node"]).select("node", hashes_of("text").alias("hashes")), "whole-sets")
+        return stored(near_links(placed.join(whole, "node"), percent), "near-links")
+
+    placed, crowded = regions(signatures, region_rows)
+    links = links_in(placed.join(signatures, "node").withColumn("root", F.col("node")))
+    groups = connected_components(links)
+    if not crowded.isEmpty():
+        rooted = signatures.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        more = links_in(between_groups(crowded, groups, region_rows).join(rooted, "node"))
+        groups = groups if more.isEmpty() else connected_components(links.union(more))
     linked = distinct.join(groups, "node")
     smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
     components = distinct.join(linked.join(smallest, "root").select("node", "smallest"), "node", "left").select(

@@ -96,6 +96,15 @@ def test_minhash_groups_equal_brute_force(spark, region_rows, changes):
                for r in found)
 
 
+def test_minhash_links_survive_crowded_regions(spark):
+    # 150 texts with most words in common, and for each a copy that is just near enough.
+    common = " ".join(f"c{i}" for i in range(103))
+    texts = [f"{common} " + " ".join(f"t{t}w{i}" for i in range(30)) for t in range(150)]
+    rows = [(t, x) for t, x in enumerate(texts)] + [(1000 + t, x + " " + " ".join(f"t{t}v{i}" for i in range(31))) for t, x in enumerate(texts)]
+    found = minhash_forest.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), region_rows=8).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+
+
 def test_minhash_groups_of_odd_tables(spark):
     assert minhash_forest.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     rows = [(None, "one two three four five", None, None, None)] * 2 + [(3, None, None, None, None)]
