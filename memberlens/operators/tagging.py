@@ -122,19 +122,28 @@ def tag_overlap(profile: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
     ).agg(F.sum("n").cast("bigint").alias("members"))
 
 
-def tag_changes(tags_before: DataFrame, tags_after: DataFrame) -> DataFrame:
-    """Tags gained ('added') or lost ('removed') between two days' tag tables.
+def tag_sets(profile: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One row per profile row: member_id and ``held``, the places in the catalogue of all tags the member holds."""
+    held = [F.when(c, F.lit(i)) for i, (_, _, c) in enumerate(_held(profile, as_of))]
+    return profile.select("member_id", F.filter(F.array(*held), lambda x: x.isNotNull()).alias("held"))
 
-    Both sides are tagged +1/-1 and summed per (member, tag): one shuffle, no
-    outer join.
+
+def tag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Tags gained ('added') or lost ('removed') between two days, each given by its :func:`tag_sets`.
+
+    Both sides are marked +1/-1 and summed. Members whose tags are all the same on both days cancel out as
+    whole sets, so only the tags of the others become rows, to be summed per (member, tag).
     """
-    keys = ["member_id", "tag_group", "tag"]
-    both = tags_after.select(*keys, F.lit(1).alias("d")).unionByName(
-        tags_before.select(*keys, F.lit(-1).alias("d")))
+    both = after.select("member_id", "held", F.lit(1).alias("d")).unionByName(
+        before.select("member_id", "held", F.lit(-1).alias("d")))
+    changed = both.groupBy("member_id", "held").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
+    names = F.array(*[F.struct(F.lit(g).alias("tag_group"), F.lit(t).alias("tag")) for g, t, _ in catalogue()])
     return (
-        both.groupBy(*keys).agg(F.sum("d").alias("d"))
+        changed.select("member_id", "d", F.explode("held").alias("at"))
+        .groupBy("member_id", "at").agg(F.sum("d").alias("d"))
         .where(F.col("d") != 0)
-        .select(*keys, F.when(F.col("d") > 0, "added").otherwise("removed").alias("change"))
+        .select("member_id", F.get(names, F.col("at")).alias("t"), F.when(F.col("d") > 0, "added").otherwise("removed").alias("change"))
+        .select("member_id", "t.tag_group", "t.tag", "change")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from memberlens.functions.dates import moment
 from memberlens.operators import audience, quality, tagging
 from memberlens.operators.profile import build_member_profile
-from memberlens.plans.storage import VersionedTable
+from memberlens.plans.storage import VersionedTable, stored_once
 from memberlens.schemas import PROFILE
 from memberlens.session import table_path
 from memberlens.sources.tables import Sources, input_fingerprint
@@ -80,11 +80,14 @@ def profile_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_tag_changes(spark: SparkSession, source_dir: str, day: dt.date = tagging.DEFAULT_AS_OF) -> DataFrame:
-    """Tags gained or lost on ``day``: tags as of day d come from rows known before d."""
+    """Tags gained or lost on ``day``: tags as of day d come from rows known before d.
+
+    Each day's tags are stored before they are compared, so that no task holds the joins of two profiles.
+    """
     src = Sources(spark, source_dir)
     prev = day - dt.timedelta(days=1)
-    after = tagging.apply_tags(profile_as_of(src, day), day)
-    before = tagging.apply_tags(profile_as_of(src, prev), prev)
+    after = stored_once(tagging.tag_sets(profile_as_of(src, day), day), "tags-after")
+    before = stored_once(tagging.tag_sets(profile_as_of(src, prev), prev), "tags-before")
     return tagging.tag_changes(before, after)
 
 

@@ -4,6 +4,7 @@ full sort, no Python evaluation where built-in expressions suffice."""
 import tempfile
 
 from memberlens.operators import audience, profile, sales, search
+from memberlens.plans import profiles
 from memberlens.plans.storage import VersionedTable
 from memberlens.schemas import PROFILE
 from memberlens.sources.search_log import parse_lines
@@ -44,3 +45,7 @@ def test_no_python_in_profile_and_reports(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_of(sales.daily_gmv_by_shop(Sources(spark, sf001).sales_order))
     assert "ReadSchema: struct<origin_price:decimal(10,2),pay_price:decimal(10,2),shop_id:bigint,create_time:timestamp_ntz>" in plan, plan
+
+
+def test_tags_of_two_days_are_compared_apart_from_the_profile_joins(spark, sf001):
+    assert "Join" not in plan_of(profiles.daily_tag_changes(spark, sf001))
