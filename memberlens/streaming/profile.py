@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from memberlens.operators.profile import build_member_profile
+from memberlens.plans.storage import stored_once
 from memberlens.schemas import PROFILE, SOURCE_TABLES
 from memberlens.sources.tables import read_source
 from memberlens.streaming.common import BucketedTable, StreamJob, read_stream, run_available
@@ -81,11 +82,13 @@ def stream_profile_refresh(spark: SparkSession, source_dir: str, max_files_per_t
                                                      SOURCE_TABLES["member"]),
             "coupon": coupon,
         }
+        # Stored, the facts are found once, and apart from the joins of the profile.
         for name in ("sales_order", "coupon_claim", "delivery", "feedback"):
-            scoped[name] = landed[name].rows_matching(touched, SOURCE_TABLES[name])
+            scoped[name] = stored_once(landed[name].rows_matching(touched, SOURCE_TABLES[name]), f"touched-{name}")
         scoped["order_item"] = landed["order_item"].rows_matching(
             scoped["sales_order"].select("order_id"), SOURCE_TABLES["order_item"])
-        profile.upsert(build_member_profile(**scoped), PROFILE)
+        # The upsert reads its rows several times; stored, they are built once, and apart from its sorts.
+        profile.upsert(stored_once(build_member_profile(**scoped), "touched-profiles"), PROFILE)
         touched.unpersist()
         batch.unpersist()
 

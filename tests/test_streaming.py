@@ -15,6 +15,8 @@ from memberlens.streaming.orders import stream_daily_orders
 from memberlens.streaming.profile import stream_profile_refresh
 from memberlens.streaming.search import stream_hit_rate, stream_query_counts
 from memberlens.operators.search import click_hit_rate, query_counts
+from memberlens.schemas import PROFILE
+from memberlens.streaming.common import BucketedTable
 from tests.oracle import normalized
 
 PIECES = 4
@@ -183,3 +185,18 @@ def test_profile_refresh_survives_a_restart(spark, odd, fresh_dir):
     split_source(spark, odd, names, fresh_dir, pieces=3, start=2)
     got = stream_profile_refresh(spark, fresh_dir, max_files_per_trigger=1)
     same(got, build_member_profile(**Sources(spark, odd).profile_inputs()))
+
+
+def test_touched_profiles_are_built_before_the_upsert_reads_them(spark, odd, fresh_dir, monkeypatch):
+    for name in ("member", "sales_order", "order_item", "coupon", "coupon_claim", "delivery", "feedback"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(20).write.parquet(f"{fresh_dir}/{name}.parquet")
+    plans, upsert = [], BucketedTable.upsert
+
+    def watched(table, updates, schema):
+        if schema == PROFILE:
+            plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        upsert(table, updates, schema)
+
+    monkeypatch.setattr(BucketedTable, "upsert", watched)
+    stream_profile_refresh(spark, fresh_dir)
+    assert plans and not any("Join" in plan for plan in plans)
