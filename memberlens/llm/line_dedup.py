@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberlens.llm.components import connected_components
@@ -31,24 +31,34 @@ FIRST_CHARACTER = 0x4E00
 RULERS = [(0,), (0, 1), (0, 1, 3), (0, 1, 3), (0, 1, 4, 6)]
 #: Lines of this many words, and the shorter partners they can have, are found by runs of 18 words.
 LONG = WORDS_PER_EDIT * (2 * len(RULERS) - 1)
-BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\xA0\xAB\xBB]+"
+#: What separates words besides spaces and line feeds. Single characters are looked up faster than ranges.
+MARKS = "[" + "".join(f"\\x{i:02X}" for i in range(256) if i not in (10, 32) and (
+    i < 128 and not chr(i).isalnum() or i in (0xA0, 0xAB, 0xBB))) + "]"
 #: What must be the same in repeats: numbers, negations, and which words have a prefix that can negate them.
 DECISIVE = r"[0-9]|^(no|not|nor|never|none|without|cannot|t|non|ne|pas|sans|jamais|aucune?|ni|nicht|nie|ohne|weder|kein.*)$|[不没無无非未]"
 NEGATING = r"^(un|in|im|il|ir|dis|non|mis|anti)\p{L}{3}"
-MEMBERS = "array<struct<line: bigint, words: string>>"
+MEMBERS = "array<struct<line: bigint, n: int, words: string>>"
 
 
-def normal_words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), BREAKS), "")
+def without_marks(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), MARKS, " ")
+
+
+def words_of(plain_line: Column) -> Column:
+    return F.array_remove(F.split(plain_line, " ", -1), "")
 
 
 def long_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, row, place, ``line`` (hash of the normal form) and ``print`` (a number per word) of lines that are long enough."""
-    code = lambda w: F.pmod(F.xxhash64(w), F.lit(CODES)).cast("int")
-    of_line = lambda l, i: let(normal_words(l), lambda words: F.struct(
-        i.alias("place"), F.xxhash64(words).alias("line"), F.transform(words, code).alias("print")))
-    lines = docs.select("doc_id", row_key().alias("row"), F.explode(F.transform(F.split("text", "\n", -1), of_line)).alias("l"))
-    return lines.where(F.size("l.print") >= MIN_WORDS).select("doc_id", "row", "l.*")
+    """doc_id, row, place, ``line`` (hash of the normal form) and ``print`` of lines that are long enough.
+
+    The print has one UTF-16 character of two bytes per word, so that edits can be counted in words.
+    """
+    character = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(CODES)) + FIRST_CHARACTER)
+    of_line = lambda l, i: let(words_of(l), lambda words: F.struct(
+        i.alias("place"), F.xxhash64(words).alias("line"), F.unhex(F.array_join(F.transform(words, character), "")).alias("print")))
+    lines = docs.select("doc_id", row_key().alias("row"), F.explode(
+        F.transform(F.split(without_marks(F.col("text")), "\n", -1), of_line)).alias("l"))
+    return lines.where(F.length("l.print") >= 2 * MIN_WORDS).select("doc_id", "row", "l.*")
 
 
 def windows(n: int) -> list[tuple[int, int, int]]:
@@ -72,14 +82,15 @@ def windows(n: int) -> list[tuple[int, int, int]]:
 
 
 def window_keys(words: Column) -> Column:
-    """Hashes of a few windows of a line, of which any two near lines share one at least.
+    """Hashes of a few windows of a line's print, of which any two near lines share one at least.
 
     Two near lines of which one is very long share a run of 18 words, and so the smallest hash of its nine windows of ten words.
     """
-    n = F.size(words)
+    n = (F.length(words) / 2).cast("int")
+    window = lambda start, size: F.substring(words, 2 * start + 1, 2 * size)
     table = F.from_json(F.lit(json.dumps([windows(i) for i in range(LONG)])), "array<array<array<int>>>")
-    few = F.transform(F.get(table, n), lambda w: F.xxhash64(w[2], F.slice(words, w[0] + 1, w[1])))
-    hashes = F.transform(F.sequence(F.lit(1), n - 9), lambda i: F.xxhash64(F.slice(words, i, 10)))
+    few = F.transform(F.get(table, n), lambda w: F.xxhash64(w[2], window(w[0], w[1])))
+    hashes = F.transform(F.sequence(F.lit(0), n - 10), lambda i: F.xxhash64(window(i, F.lit(10))))
     smallest = let(hashes, lambda hs: F.transform(F.sequence(F.lit(1), n - 17), lambda i: F.array_min(F.slice(hs, i, 9))))
     return F.array_distinct(F.when(n < LONG - LONG // WORDS_PER_EDIT, few).when(n >= LONG, smallest).otherwise(
         F.concat(few, smallest)))
@@ -88,9 +99,9 @@ def window_keys(words: Column) -> Column:
 def groups_in(members: Column) -> Column:
     """The connected groups among a cell's members, as an array of arrays."""
     def near(a: Column, b: Column) -> Column:
-        most = F.floor(F.greatest(F.length(a["words"]), F.length(b["words"])) / WORDS_PER_EDIT).cast("int")
-        # Beyond the given number of edits, the count is given up and is -1.
-        return F.call_function("levenshtein", a["words"], b["words"], most) >= 0
+        most = F.floor(F.greatest(a["n"], b["n"]) / WORDS_PER_EDIT).cast("int")
+        # Lengths differ by the number of edits at most. Beyond the given number, the count is given up and is -1.
+        return (F.abs(a["n"] - b["n"]) <= most) & (F.call_function("levenshtein", a["words"], b["words"], most) >= 0)
 
     def placed(groups: Column, new: Column) -> Column:
         judged = F.transform(groups, lambda g: F.struct(F.exists(g, lambda m: near(m, new)).alias("hit"), g.alias("g")))
@@ -103,10 +114,11 @@ def groups_in(members: Column) -> Column:
 
 def near_line_groups(prints: DataFrame) -> DataFrame:
     """(node, root): of the distinct lines in ``prints``, those that have a near partner, and the smallest hash of their group."""
-    prints = prints.where(F.size("print") >= WORDS_PER_EDIT - 1)  # shorter ones allow no edit
-    keyed = stored(prints.select("line", F.explode(window_keys(F.col("print"))).alias("bucket")), "line-windows")
-    shared = stored(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-buckets")
-    split = keyed.join(broadcast_if_small(shared), "bucket").withColumn(
+    prints = prints.where(F.length("print") >= 2 * (WORDS_PER_EDIT - 1))  # shorter ones allow no edit
+    keyed = prints.select("line", F.explode(window_keys(F.col("print"))).alias("bucket"))
+    # Most windows occur once. Counted in place, they are moved once and never stored.
+    shared = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("n > 1")
+    split = shared.withColumn(
         "parts", F.ceil(F.col("n") / PART_ROWS).cast("int")).withColumn(
         "part", F.pmod(F.xxhash64("line", F.lit("part")), F.col("parts")).cast("int"))
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
@@ -117,10 +129,8 @@ def near_line_groups(prints: DataFrame) -> DataFrame:
     lines = cells.groupBy("cell").agg(F.array_sort(F.collect_set("line")).alias("lines")).where(F.size("lines") > 1)
     placed = stored(lines.select("lines").distinct().select(
         F.xxhash64("lines").alias("cell"), F.explode("lines").alias("line")), "line-cells")
-    # One character per word, so that edits are counted in words.
-    characters = F.array_join(F.transform("print", lambda c: F.hex(c + FIRST_CHARACTER)), "")
-    members = placed.join(prints, "line").groupBy("cell").agg(F.collect_list(F.struct(
-        "line", F.decode(F.unhex(characters), "UTF-16BE").alias("words"))).alias("members"))
+    member = F.struct("line", (F.length("print") / 2).cast("int").alias("n"), F.decode("print", "UTF-16BE").alias("words"))
+    members = placed.join(prints, "line").groupBy("cell").agg(F.collect_list(member).alias("members"))
     groups = members.select(F.explode(groups_in(F.col("members"))).alias("g")).where(F.size("g") > 1)
     return connected_components(groups.select(F.explode("g.line").alias("a"), F.array_min("g.line").alias("b")))
 
@@ -128,7 +138,7 @@ def near_line_groups(prints: DataFrame) -> DataFrame:
 def decisive_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """line, decisive: a hash of the words of each line that its repeats must share. ``lines`` has line, row and place."""
     texts = docs.select(row_key().alias("row"), "text").join(broadcast_if_small(lines), "row")
-    words = normal_words(F.get(F.split("text", "\n", -1), F.col("place")))
+    words = words_of(without_marks(F.get(F.split("text", "\n", -1), F.col("place"))))
     decisive = F.xxhash64(F.array_compact(F.transform(words, lambda w: F.when(w.rlike(DECISIVE), w).when(
         w.rlike(NEGATING), F.substring(w, 1, 2)))))
     return texts.select("line", decisive.alias("decisive")).dropDuplicates(["line"])

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from memberlens.llm import decontaminate, line_dedup, simhash, url_rules
+from memberlens.llm.components import connected_components
 from memberlens.llm.revisits import resolve_revisits
 
 DOCS = "doc_id bigint, text string, _row string, places string"
@@ -68,6 +69,19 @@ def test_first_occurrence_of_equal_and_nearly_equal_lines_stays(spark):
     assert line_dedup.repeated_places(pair).count() == 1
 
 
+def test_links_are_found_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(2, 1), (2, 3), (5, 4), (6, 6)], "a bigint, b bigint").mapInArrow(counted, "a bigint, b bigint")
+    assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    assert seen.value == 4
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
