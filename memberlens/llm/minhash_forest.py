@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm.components import connected_components
-from memberlens.llm.tables import read_table, row_key, stored
+from memberlens.llm.tables import broadcast_if_small, read_table, row_key, stored
 
 SHINGLE_WORDS = 4
 PERCENT = 80
@@ -176,20 +176,23 @@ def promising(placed: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Two sets of exactly ``percent`` % are asked to agree on three quarters of the values to be expected, 4.5 standard
     deviations less, so one such pair in 300,000 is lost in a tree.
+
+    Sets that are alike meet in most trees. Regions left with the same sets become one, so that these are fetched and compared once.
     """
     least = TREES * DEPTH * percent * 3 // 400
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, int]]:
-            for region, nodes, signatures, roots in by_region(batches, "node", "signature", "root"):
+            for _, nodes, signatures, roots in by_region(batches, "node", "signature", "root"):
                 values = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(nodes), -1)
                 roots = np.array(roots)
-                for node, own, root in zip(nodes, values, roots):
-                    if ((values == own).sum(axis=1) >= least)[roots != root].any():
-                        yield node, region
+                left = sorted(node for node, own, root in zip(nodes, values, roots)
+                              if ((values == own).sum(axis=1) >= least)[roots != root].any())
+                same = xxhash.xxh64_intdigest(np.array(left, np.int64).tobytes()) - (1 << 63)
+                yield from ((node, same) for node in left)
         yield from number_rows(["node", "region"], rows())
 
-    return placed.repartition("region").sortWithinPartitions("region").mapInArrow(kept, "node long, region long")
+    return placed.repartition("region").sortWithinPartitions("region").mapInArrow(kept, "node long, region long").distinct()
 
 
 def near_links(members: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -226,9 +229,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     def links_in(placed: DataFrame) -> DataFrame:
         placed = stored(promising(placed, percent), "placed")
-        shown = distinct.join(placed.select("node").distinct(), "node").select("node", F.col("first.row").alias("row"))
+        shown = stored(distinct.join(placed.select("node").distinct(), "node").select("node", F.col("first.row").alias("row")), "shown-sets")
         texts = docs.select(row_key().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-        whole = stored(texts.join(shown, "row").dropDuplicates(["node"]).select("node", hashes_of("text").alias("hashes")), "whole-sets")
+        whole = stored(texts.join(broadcast_if_small(shown), "row").dropDuplicates(["node"]).select("node", hashes_of("text").alias("hashes")), "whole-sets")
         return stored(near_links(placed.join(whole, "node"), percent), "near-links")
 
     placed, crowded = regions(signatures, region_rows)

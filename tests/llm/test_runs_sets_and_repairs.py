@@ -105,6 +105,17 @@ def test_minhash_links_survive_crowded_regions(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
 
 
+def test_regions_with_the_same_sets_become_one(spark):
+    size = 2 * minhash_forest.TREES * minhash_forest.DEPTH
+    signatures = {1: b"a" * size, 2: b"a" * size, 3: b"b" * size, 4: b"a" * size}
+    rows = [(node, region, signatures[node], node) for region, nodes in enumerate([(1, 2), (2, 3, 1), (1, 2, 4)]) for node in nodes]
+    placed = spark.createDataFrame(rows, "node bigint, region bigint, signature binary, root bigint")
+    regions = {}
+    for node, region in minhash_forest.promising(placed).collect():
+        regions.setdefault(region, []).append(node)
+    assert sorted(map(sorted, regions.values())) == [[1, 2], [1, 2, 4]]
+
+
 def test_minhash_groups_of_odd_tables(spark):
     assert minhash_forest.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     rows = [(None, "one two three four five", None, None, None)] * 2 + [(3, None, None, None, None)]
