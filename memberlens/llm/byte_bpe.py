@@ -11,14 +11,16 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm.pieces import PieceMemo
@@ -27,6 +29,8 @@ from memberlens.llm.tables import read_table
 #: Where such vocabularies cut a text into pieces before any merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Token ids after which a worker hands on the documents done so far.
+BATCH_IDS = 500_000
 ALL_BITS = (1 << 64) - 1
 FACTORS = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
@@ -131,7 +135,7 @@ class ByteBpe:
         ids = {key: [self.ranks[at]] if at >= 0 else self.merged(key) for key, at in zip(distinct, found)}
         return [ids[row[0]] if len(row) == 1 else [i for p in row for i in ids[p]] for row in pieces]
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
@@ -142,35 +146,29 @@ def encoder_of(rank_table: bytes) -> tuple[ByteBpe, PieceMemo]:
     return bpe, PieceMemo(bpe.encode_many)
 
 
-def encode_texts(text: Column, rank_table: bytes) -> Column:
-    """array<int>: the token ids of a text; empty for an empty or missing one."""
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        values, ends = array("i"), [0]
-        for found in encoder_of(rank_table)[1].ids_of(t.as_py() for t in texts):
-            values.frombytes(found.tobytes())
-            ends.append(len(values))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32)))
-
-    return ids(F.coalesce(text, F.lit("")))
-
-
-def decode_ids(ids: Column, rank_table: bytes) -> Column:
-    """binary: the bytes that token ids stand for; empty for an empty or missing list."""
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        bpe, values, ends = encoder_of(rank_table)[0], lists.values.to_numpy(), lists.offsets.to_pylist()
-        return pa.array([bpe.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
-
-    return decoded(F.coalesce(ids, F.array().cast("array<int>")))
-
-
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """doc_id, ``ids`` and ``decoded`` (the bytes the ids stand for) of every row of ``docs``."""
+    """doc_id, ``ids`` and ``decoded`` (the bytes the ids stand for) of every row of ``docs``; a missing text counts as empty.
+
+    One worker per task does both, and hands on a few documents at a time.
+    """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
         table = file.read()
-    encoded = docs.select("doc_id", encode_texts(F.col("text"), table).alias("ids"))
-    return encoded.withColumn("decoded", decode_ids(F.col("ids"), table))
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe, memo = encoder_of(table)
+        for batch in batches:
+            ids, ends, first = array("i"), [0], 0
+            for row, found in enumerate(memo.ids_of(t.as_py() for t in batch["text"]), 1):
+                ids.frombytes(found.tobytes())
+                ends.append(len(ids))
+                if len(ids) >= BATCH_IDS or row == batch.num_rows:
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+                    decoded = pa.array([bpe.decode(ids[a:b]) for a, b in pairwise(ends)], pa.binary())
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"][first:row], lists, decoded], ["doc_id", "ids", "decoded"])
+                    ids, ends, first = array("i"), [0], row
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(tokens, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")
 
 
 def token_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:

@@ -21,7 +21,9 @@ def docs(spark):
     return spark.createDataFrame([(100 - i, t) for i, t in enumerate(TEXTS)], "doc_id bigint, text string")
 
 
-def test_ids_and_decoded_bytes(docs):
+@pytest.mark.parametrize("batch_ids", [1, byte_bpe.BATCH_IDS])
+def test_ids_and_decoded_bytes(docs, monkeypatch, batch_ids):
+    monkeypatch.setattr(byte_bpe, "BATCH_IDS", batch_ids)
     with open(os.path.join(FOLDER, byte_bpe.RANK_FILE), "rb") as file:
         ranks = byte_bpe.parse_ranks(file.read())
     published = tiktoken.Encoding("published", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -31,6 +33,11 @@ def test_ids_and_decoded_bytes(docs):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_one_worker_encodes_and_decodes(docs):
+    plan = byte_bpe.tokenized(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_perfect_hash_fills_every_slot_and_knows_its_keys():
     keys = [str(i * i).encode() for i in range(3000)]
     table = byte_bpe.PerfectHash(keys)
