@@ -1,10 +1,11 @@
 """Token ids of texts, put together from the remembered ids of their pieces.
 
 Byte-level vocabularies never merge across the start of a word: whatever comes before, a cut lies in
-front of a space or line break that is followed by something other than white space. A text is thus
-the sum of the pieces between such cuts, mostly single words with the space before them, and as words
-repeat, most pieces are encoded once per worker. Texts are handled a few hundred kilobytes at a time,
-long ones in parts that end at cuts.
+front of a space or line break that is followed by something other than white space. Nor do they merge
+a letter with a digit or punctuation mark after it. A text is thus the sum of the pieces between such
+cuts, mostly single words with the space before them, and as words repeat, most pieces are encoded once
+per worker. Texts are handled a megabyte at a time, long ones in parts that end at cuts. There, short
+pieces are told apart as whole numbers, so that only the distinct ones are looked up one by one.
 """
 
 from __future__ import annotations
@@ -13,20 +14,26 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 
 #: Pieces remembered by a worker before it starts anew, and bytes of text handled together.
 MAX_PIECES = 400_000
-GROUP_BYTES = 256_000
+GROUP_BYTES = 1_000_000
 #: First bytes of characters that can be white space beyond ASCII; no cut is made before them.
 WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
-_OPENS_PIECE = np.array([b > 32 and b not in WIDE_SPACE_STARTS for b in range(256)])
+#: A cut lies before the first of two bytes if both have bit 1 here, and between them if both have bit 2.
+_FIRST = np.array([1 if b in b" \n" else 2 if chr(b).isalpha() and b < 128 else 0 for b in range(256)], np.uint8)
+_SECOND = np.array([(b > 32 and b not in WIDE_SPACE_STARTS) + 2 * (32 < b < 127 and not chr(b).isalpha())
+                    for b in range(256)], np.uint8)
+#: By length, the bytes of a 64-bit number that belong to a piece shorter than that.
+_OWN_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)], np.uint64)
 
 
 def cut_places(data: np.ndarray) -> np.ndarray:
     """Where pieces begin in ``data`` (bytes of UTF-8 text), besides its start."""
-    separators = np.flatnonzero((data == 32) | (data == 10))
-    separators = separators[separators < len(data) - 1]
-    return separators[_OPENS_PIECE[data[separators + 1]]]
+    cuts = _FIRST[data[:-1]] & _SECOND[data[1:]]
+    places = np.flatnonzero(cuts)
+    return places + (cuts[places] == 2)
 
 
 def parts_of(text: bytes, size: int = GROUP_BYTES) -> Iterator[bytes]:
@@ -90,11 +97,10 @@ class PieceMemo:
         begins = np.cumsum([0, *map(len, group)])
         is_start = np.zeros(len(data) + 1, bool)
         is_start[cut_places(data)] = True
+        is_start[begins[1:] - 1] = False  # what follows there is another text
         is_start[begins] = True
         starts = np.flatnonzero(is_start)
-        edges = starts.tolist()
-        pieces = map(joined.__getitem__, map(slice, edges, edges[1:]))
-        which = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(edges) - 1)
+        which = self._numbers_of(joined, starts)
         self._learn()
         n_ids = np.frombuffer(self.lengths, np.int64)[which]
         ends = np.concatenate([[0], np.cumsum(n_ids)])
@@ -106,6 +112,25 @@ class PieceMemo:
         for a, b in zip(of_text[:-1].tolist(), of_text[1:].tolist()):
             yield ids[a:b]
 
+    def _numbers_of(self, joined: bytes, starts: np.ndarray) -> np.ndarray:
+        """The number of each piece between two ``starts``."""
+        def looked_up(at: np.ndarray) -> np.ndarray:
+            pieces = map(joined.__getitem__, map(slice, starts[at].tolist(), starts[at + 1].tolist()))
+            return np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(at))
+
+        lengths = np.diff(starts)
+        which = np.empty(len(lengths), np.int64)
+        is_short = lengths < 8
+        which[~is_short] = looked_up(np.flatnonzero(~is_short))
+        short, lengths = np.flatnonzero(is_short), lengths[is_short]
+        eights = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined + bytes(8), np.uint8), 8)
+        values = eights[starts[short]].view("<u8").ravel() & _OWN_BYTES[lengths] | lengths.astype(np.uint64) << np.uint64(56)
+        codes, distinct = pd.factorize(values)
+        first = np.empty(len(distinct), np.int64)
+        first[codes] = short  # any place will do
+        which[short] = looked_up(first)[codes]
+        return which
+
     def _learn(self) -> None:
         """Encodes the new pieces."""
         pieces, self.numbers.new = self.numbers.new, []

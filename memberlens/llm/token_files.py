@@ -125,6 +125,7 @@ def decode_group(coded: Coded, n_ids: int) -> np.ndarray:
 @lru_cache(maxsize=2)
 def memo_of(tokenizer_json: str) -> PieceMemo:
     """The tokenizer described by a JSON text, with its memo of pieces; a worker builds them once."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the cores are busy with other tasks
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
     return PieceMemo(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)], 1_000_000)

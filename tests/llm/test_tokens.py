@@ -79,3 +79,18 @@ def test_memo_tells_all_pieces_apart(monkeypatch):
     memo = pieces.PieceMemo(lambda parts: [list(part.encode()) for part in parts])
     given = [word, mirror, "", "a b\nc" * 5000, "x" * 9000, f" {word} {mirror}", "\u00a0 \u3000 end "]
     assert [bytes(ids.tolist()) for ids in memo.ids_of(given)] == [text.encode() for text in given]
+
+
+def test_words_are_encoded_once_whatever_mark_follows():
+    asked: list[str] = []
+    memo = pieces.PieceMemo(lambda parts: asked.extend(parts) or [list(part.encode()) for part in parts])
+    given = ["a cat, a cat. a cat's cat7 cat", "a reconsideration, a reconsideration! a cat"]
+    assert [bytes(ids.tolist()) for ids in memo.ids_of(given)] == [text.encode() for text in given]
+    assert sorted(asked) == sorted(["a", " cat", ",", " a", ".", "'s", "7", " reconsideration", "!"])
+
+
+def test_white_space_at_the_end_of_a_text_stays_whole():
+    asked: list[str] = []
+    memo = pieces.PieceMemo(lambda parts: asked.extend(parts) or [[0] for _ in parts])
+    assert [len(ids) for ids in memo.ids_of(["one  ", "two\n\n", "three"])] == [1, 1, 1]
+    assert asked == ["one  ", "two\n\n", "three"]
