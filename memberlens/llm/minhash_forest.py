@@ -60,12 +60,15 @@ def shingle_set(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> bytes:
-    """The upper 16 bits of each MinHash value, tree by tree; bytes compare as the values do."""
+    """16 bits of each MinHash value, tree by tree.
+
+    They come from the middle: the upper ones are close to zero in every minimum, so that unlike sets would often agree.
+    """
     lowest = np.full(TREES * DEPTH, np.iinfo(np.uint64).max, np.uint64)
     for part in np.array_split(hashes, len(hashes) // 4096 + 1):
         if len(part):
             lowest = np.minimum(lowest, (part * _FACTORS + _SHIFTS).min(axis=1))
-    return (lowest >> np.uint64(48)).astype(">u2").tobytes()
+    return (lowest >> np.uint64(24)).astype("<u2").tobytes()
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -195,13 +198,16 @@ def promising(placed: DataFrame, percent: int = PERCENT) -> DataFrame:
     return placed.repartition("region").sortWithinPartitions("region").mapInArrow(kept, "node long, region long").distinct()
 
 
-def near_links(members: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(a, b): links between the nodes of ``members`` (node, region, hashes) that connect the groups of each region."""
+def near_links(members: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """(a, b): links between the nodes of ``members`` (node, region, text) that connect the groups of each region.
+
+    Texts travel to the regions instead of their sets, which take several times the space and can't be compressed.
+    """
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, int]]:
-            for _, nodes, hashes in by_region(batches, "node", "hashes"):
+            for _, nodes, texts in by_region(batches, "node", "text"):
                 if len(nodes) > 1:
-                    for i, j in linked_sets([np.frombuffer(h, np.uint64) for h in hashes], percent):
+                    for i, j in linked_sets([shingle_set(t, shingle_words) for t in texts], percent):
                         yield nodes[i], nodes[j]
         yield from number_rows(["a", "b"], rows())
 
@@ -216,10 +222,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     is the smallest doc_id of the group, null if none there has one; kept marks rows that bear it. A missing text
     counts as empty; documents without words are in no group, not even with each other.
     """
-    @F.pandas_udf("binary")
-    def hashes_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, shingle_words).tobytes() for t in texts])
-
     sets = stored(shingle_sets(docs, shingle_words), "shingle-sets")
     node = F.xxhash64("set_id").alias("node")
     distinct = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(
@@ -231,8 +233,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         placed = stored(promising(placed, percent), "placed")
         shown = stored(distinct.join(placed.select("node").distinct(), "node").select("node", F.col("first.row").alias("row")), "shown-sets")
         texts = docs.select(row_key().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-        whole = stored(texts.join(broadcast_if_small(shown), "row").dropDuplicates(["node"]).select("node", hashes_of("text").alias("hashes")), "whole-sets")
-        return stored(near_links(placed.join(whole, "node"), percent), "near-links")
+        whole = texts.join(broadcast_if_small(shown), "row").dropDuplicates(["node"]).select("node", "text")
+        return stored(near_links(whole.join(placed, "node"), shingle_words, percent), "near-links")
 
     placed, crowded = regions(signatures, region_rows)
     links = links_in(placed.join(signatures, "node").withColumn("root", F.col("node")))

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from memberlens.llm import conversations, minhash_forest, periodic_runs
@@ -105,6 +106,12 @@ def test_minhash_links_survive_crowded_regions(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
 
 
+def test_signatures_of_unlike_sets_differ():
+    hashes = np.unique(np.random.default_rng(3).integers(0, 1 << 63, 80_000, np.uint64))
+    own, other = (np.frombuffer(minhash_forest.signature(part), np.uint16) for part in (hashes[::2], hashes[1::2]))
+    assert (own == other).sum() <= 2
+
+
 def test_regions_with_the_same_sets_become_one(spark):
     size = 2 * minhash_forest.TREES * minhash_forest.DEPTH
     signatures = {1: b"a" * size, 2: b"a" * size, 3: b"b" * size, 4: b"a" * size}
