@@ -200,3 +200,22 @@ def test_touched_profiles_are_built_before_the_upsert_reads_them(spark, odd, fre
     monkeypatch.setattr(BucketedTable, "upsert", watched)
     stream_profile_refresh(spark, fresh_dir)
     assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_the_first_load_looks_up_no_members(spark, odd, fresh_dir, monkeypatch):
+    names = ["member", "sales_order", "order_item", "coupon_claim", "delivery", "feedback"]
+    read_source(spark, odd, "coupon").write.parquet(f"{fresh_dir}/coupon.parquet")
+    split_source(spark, odd, names, fresh_dir, pieces=2, first=1)
+    looked_up, rows_with = [], BucketedTable._rows_with
+
+    def watched(table, *args):
+        looked_up.append(table)
+        return rows_with(table, *args)
+
+    monkeypatch.setattr(BucketedTable, "_rows_with", watched)
+    stream_profile_refresh(spark, fresh_dir)
+    assert not looked_up
+    split_source(spark, odd, names, fresh_dir, pieces=2, start=2)
+    got = stream_profile_refresh(spark, fresh_dir)
+    assert looked_up
+    same(got, build_member_profile(**Sources(spark, odd).profile_inputs()))
