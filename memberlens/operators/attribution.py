coupon_uplift: follow members by changes in their orders, not by a row per day

Symptom: coupon_uplift shuffled and spilled far more than it read, and one task did most of the work.
Evidence: Each day with orders became a row for each of 37 days around it. These 5.2 million rows for 300,000 orders were shuffled several times.
Fix: An order now gives four changes: it enters and leaves its member's history, and it starts and stops counting as a purchase. Running sums give the standing of a member on the day of a gift, and the number of similar members per channel, day and level. The broadcast of gift days is gone.
Effect: at 1 GB of input CPU 841 -> 328 s, shuffle 2.47 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 1042 -> 143 MB; at 6 GB of input CPU 2979 -> 617 s, shuffle 14.78 -> 2.12 GB, spill 6.14 -> 0.00 GB, read 0.96 -> 1.23 GB, longest task 57 -> 10 s, peak JVM execution memory of a task 1644 -> 470 MB; with hot keys, at 1 GB of input CPU 793 -> 226 s, shuffle 2.47 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 1042 -> 143 MB.

@@ -101,8 +101,8 @@ def coupon_uplift(member: DataFrame, sales_order: DataFrame, coupon_claim: DataF
     """Extra buyers of each gift coupon: members who got one against similar members who got none that day.
 
     Similar members registered before the day through the same channel and have as many orders in the ``history_days``
-    before it. A member buys with an order in the ``valid_days`` after the day. Members aren't paired with days: only
-    those with orders nearby get a row per day, and the rest follow from the number of members registered by then.
+    before it. A member buys with an order in the ``valid_days`` after the day. Members aren't paired with days: an order
+    changes its member's standing on four days, and similar members are counted by adding up such changes.
     """
     checkpoint_dir(member.sparkSession)
     members = member.where("id is not null and create_time is not null").select(
@@ -111,34 +111,50 @@ def coupon_uplift(member: DataFrame, sales_order: DataFrame, coupon_claim: DataF
     last_day = as_of - dt.timedelta(days=valid_days)
     gifts = coupon_claim.where((F.col("coupon_channel") == CHANNEL_ISSUED) & F.col("member_id").isNotNull()).select(
         "member_id", "coupon_id", F.to_date("create_time").alias("day")).where(F.col("day") <= last_day).distinct().join(
-        members, "member_id").where("known_from <= day").drop("known_from").checkpoint()
+        members, "member_id").where("known_from <= day").drop("known_from")
 
-    # Past orders and purchases around each gift day, for members who have any.
+    # An order counts as history from the next day on, and as a purchase for gifts of the days before it.
     order_days = sales_order.where((F.col("order_status") == COMPLETED) & F.col("member_id").isNotNull()).groupBy(
         "member_id", F.to_date("create_time").alias("ordered")).agg(F.count(F.lit(1)).alias("n")).where("ordered is not null")
-    nearby = order_days.select("*", F.explode(F.sequence(
-        F.date_sub("ordered", valid_days), F.date_add("ordered", history_days))).alias("day"))
-    gift_days = F.broadcast(gifts.select("day").distinct())  # one row per calendar day at most
-    active = nearby.join(gift_days, "day").groupBy("member_id", "day").agg(
-        F.least(F.sum(F.when(F.col("ordered") < F.col("day"), F.col("n")).otherwise(0)), F.lit(MANY_ORDERS)).alias("level"),
-        F.max((F.col("ordered") > F.col("day")).cast("int")).alias("buys"))
-    receivers = gifts.join(active, ["member_id", "day"], "left").fillna(0, ["level", "buys"])
-
-    # Peers by channel, day and level: everyone, less those who got a gift.
-    registered = members.groupBy("channel", F.col("known_from").alias("day")).agg(F.count(F.lit(1)).alias("n")).unionByName(
-        gifts.select("channel", "day").distinct(), allowMissingColumns=True).select("channel", "day", F.col("n").isNull().alias(
-            "asked"), F.sum("n").over(Window.partitionBy("channel").orderBy("day").rangeBetween(
-                Window.unboundedPreceding, 0)).alias("members")).where("asked")
-    counted = active.join(members, "member_id").where("known_from <= day")
-    parts = [
-        registered.selectExpr("channel", "day", "0L as level", "members", "0 as buyers"),
-        counted.selectExpr("channel", "day", "level", "int(level > 0) as members", "buys as buyers"),
-        counted.where("level > 0").selectExpr("channel", "day", "0L as level", "-1 as members", "0 as buyers"),
-        receivers.select("member_id", "channel", "day", "level", "buys").distinct().selectExpr(
-            "channel", "day", "level", "-1 as members", "-buys as buyers")]
+    change = lambda days, history, purchases: F.struct(
+        F.date_add("ordered", days).alias("day"), (F.col("n") * history).alias("n"), F.lit(purchases).alias("purchases"))
+    changes = order_days.select("member_id", F.inline(F.array(
+        change(1, 1, 0), change(history_days + 1, -1, 0), change(-valid_days, 0, 1), change(0, 0, -1))))
+
+    def standing(points: DataFrame) -> DataFrame:
+        """``points`` with the member's level and whether they buy, which hold until the member's next point."""
+        by_day = Window.partitionBy("member_id").orderBy("day")
+        so_far = by_day.rangeBetween(Window.unboundedPreceding, 0)
+        total = lambda value: F.coalesce(F.sum(value).over(so_far), F.lit(0))
+        return points.select(
+            *[c for c in points.columns if c not in ("n", "purchases")], F.lead("day").over(by_day).alias("until"),
+            F.least(total("n"), F.lit(MANY_ORDERS)).alias("level"), (total("purchases") > 0).cast("int").alias("buys"))
+
+    receivers = standing(changes.unionByName(gifts, allowMissingColumns=True)).where("channel is not null").drop(
+        "until").checkpoint()
+
+    # Everyone is at level 0 from registration on, and elsewhere while their orders say so.
+    stays = standing(changes).where("(level > 0 or buys > 0) and day < until").join(members, "member_id").withColumn(
+        "day", F.greatest("day", "known_from")).where("day < until")
     stratum = ["channel", "day", "level"]
-    peers = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).groupBy(stratum).agg(
-        F.sum("members").alias("peers"), F.sum("buyers").alias("buying_peers")).where("peers > 0")
+    move = lambda day, level, sign, buyers: F.struct(
+        F.col(day).alias("day"), level.alias("level"), F.lit(sign).alias("members"), buyers.alias("buyers"))
+    level, buys, none = F.col("level"), F.col("buys"), F.lit(0)
+    moves = stays.select("channel", F.inline(F.array(
+        move("day", level, 1, buys), move("until", level, -1, -buys),
+        move("day", none.cast("bigint"), -1, none), move("until", none.cast("bigint"), 1, none))))
+    counts = moves.unionByName(members.selectExpr(
+        "channel", "known_from as day", "0L as level", "1 as members", "0 as buyers")).groupBy(stratum).agg(
+        F.sum("members").alias("members"), F.sum("buyers").alias("buyers"))
+
+    # Peers are all members of the stratum on that day, less those who got a gift.
+    gifted = receivers.select("member_id", *stratum, "buys").distinct().groupBy(stratum).agg(
+        F.count(F.lit(1)).alias("gifted"), F.sum("buys").alias("gifted_buyers"))
+    up_to_day = Window.partitionBy("channel", "level").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
+    peers = counts.unionByName(gifted, allowMissingColumns=True).select(
+        *stratum, "gifted", (F.sum("members").over(up_to_day) - F.col("gifted")).alias("peers"),
+        (F.sum("buyers").over(up_to_day) - F.col("gifted_buyers")).alias("buying_peers")).where(
+        "gifted is not null and peers > 0").drop("gifted")
     return receivers.join(peers, stratum).groupBy("coupon_id").agg(
         F.count(F.lit(1)).alias("gifts"), F.sum("buys").cast("bigint").alias("buyers"),
         F.sum(F.col("buying_peers") / F.col("peers")).alias("expected")).withColumn(

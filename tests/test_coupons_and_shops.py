@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from memberlens.operators import coupons, shops, timeline
+from memberlens.operators.attribution import coupon_uplift
 from memberlens.plans import reports
 from memberlens.schemas import COUPON, COUPON_CLAIM, COUPON_ORDER, MEMBER, SALES_ORDER
 from memberlens.sources.tables import Sources, register_source_folder
@@ -125,3 +126,17 @@ def test_jobs_read_catalog_tables(spark, sf001):
     source = register_source_folder(spark, sf001, "shop_tables", ("member", "sales_order", "coupon_claim"))
     assert source == "catalog:shop_tables"
     assert reports.growth_series(spark, source).collect() == reports.growth_series(spark, sf001).collect()
+
+
+def test_uplift_at_the_ends_of_its_periods(spark):
+    day = dt.datetime(2026, 11, 1, 12)
+    members = spark.createDataFrame([(i, 1, day - dt.timedelta(100)) for i in (1, 2, 3, 4, 5, 5)] + [(6, 1, day), (None, 1, day)],
+                                    "id bigint, member_channel int, create_time timestamp_ntz")
+    # Member 1 gets the coupon. 2 orders too late, 3 has an earlier order, 5 has two rows and 6 registers on the day.
+    orders = spark.createDataFrame([(m, 2, dt.timedelta(n) + day, 1.0) for m, n in ((1, 8), (2, 9), (3, -28), (4, 1), (4, -29))]
+                                   + [(1, 2, None, 1.0), (None, 2, day, 1.0)],
+                                   "member_id bigint, order_status int, create_time timestamp_ntz, pay_price double")
+    claims = spark.createDataFrame([(1, 7, 2, day), (1, 7, 2, day), (1, 7, 2, None), (None, 7, 2, day)],
+                                   "member_id bigint, coupon_id bigint, coupon_channel int, create_time timestamp_ntz")
+    got = coupon_uplift(members, orders, claims, dt.date(2026, 11, 30)).collect()
+    assert [tuple(r) for r in got] == [(7, 1, 1, 0.25, 0.75)]

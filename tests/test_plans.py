@@ -4,7 +4,7 @@ full sort, no Python evaluation where built-in expressions suffice."""
 import tempfile
 
 from memberlens.operators import audience, profile, sales, search
-from memberlens.plans import profiles
+from memberlens.plans import profiles, reports
 from memberlens.plans.storage import VersionedTable
 from memberlens.schemas import PROFILE
 from memberlens.sources.search_log import parse_lines
@@ -49,3 +49,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_tags_of_two_days_are_compared_apart_from_the_profile_joins(spark, sf001):
     assert "Join" not in plan_of(profiles.daily_tag_changes(spark, sf001))
+
+
+def test_uplift_gives_members_no_row_per_day(spark, sf001):
+    assert "sequence(" not in plan_of(reports.coupon_uplift(spark, sf001))
