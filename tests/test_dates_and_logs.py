@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from memberlens.functions.dates import DATE_STYLES, add_calendar_columns, add_deadline, normalize_dates
+from memberlens.operators.search import search_sessions
 from memberlens.sources.search_log import parse_lines
 
 SAMPLES = {
@@ -162,3 +163,17 @@ def test_period_filter_bounds(spark):
     assert [r.t for r in inside] == [dt.datetime(2026, 11, 22), dt.datetime(2026, 11, 23, 23, 59)]
     assert df.where(in_period("t", end=dt.date(2026, 11, 22))).count() == 1
     assert df.where(in_period("t", start=dt.datetime(2026, 11, 23, 23, 59))).count() == 2
+
+
+def test_sessions_run_across_hours(spark):
+    # Made-up lines: a session over three hours, one that starts in its last hour and runs past midnight, and odd lines.
+    day, next_day = dt.date(2026, 8, 3), dt.date(2026, 8, 4)
+    lines = [("a", "20:50:00", "x"), ("a", "21:20:00", "y"), ("a", "21:50:00", "x"), ("a", "22:20:00", None),
+             ("a", "22:50:01", "x"), ("a", "23:20:01", "z"), ("a", "23:50:01", "x"), ("a", "23:50:01", "x"),
+             ("b", "10:00:00", None), ("b", "10:30:01", "x"), (None, "10:00:00", "x"), ("b", "25:00:00", "x"), ("b", None, "x")]
+    rows = [(day, *line) for line in lines] + [(next_day, "a", "00:20:01", "y")]
+    found = search_sessions(spark.createDataFrame(rows, "log_day date, cookie string, time string, query string")).collect()
+    at = lambda *time: dt.datetime(2026, 8, *time)
+    assert sorted(map(tuple, found)) == [
+        ("a", at(3, 20, 50), at(3, 22, 20), 4, 2), ("a", at(3, 22, 50, 1), at(4, 0, 20, 1), 5, 3),
+        ("b", at(3, 10), at(3, 10), 1, 0), ("b", at(3, 10, 30, 1), at(3, 10, 30, 1), 1, 1)]

@@ -53,3 +53,14 @@ def test_tags_of_two_days_are_compared_apart_from_the_profile_joins(spark, sf001
 
 def test_uplift_gives_members_no_row_per_day(spark, sf001):
     assert "sequence(" not in plan_of(reports.coupon_uplift(spark, sf001))
+
+
+def test_sessions_do_not_shuffle_lines_again_to_join_them(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large inputs
+    try:
+        plan = plan_of(search.search_sessions(parse_lines(Sources(spark, sf001).search_log)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # By hour with and without queries, pieces by cookie, crossed hours, and the two steps of distinct queries.
+    assert plan.count("Exchange hashpartitioning") == 6, plan
